@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 
+# Correlations are reported to 12 decimals, so that exact ties rank as ties despite rounding noise.
+R_DIGITS = 12
+
+
 def correlation_values(df: DataFrame, columns: list[str]) -> list[list[float | None]]:
     """Pearson r for every pair of ``columns`` over complete rows; None when a column is constant."""
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop("any")
@@ -39,7 +43,7 @@ def correlation_values(df: DataFrame, columns: list[str]) -> list[list[float | N
             if constant[i] or constant[j] or math.isnan(r):
                 row.append(None)
             else:
-                row.append(max(-1.0, min(1.0, r)))
+                row.append(round(max(-1.0, min(1.0, r)), R_DIGITS))
         out.append(row)
     return out
 

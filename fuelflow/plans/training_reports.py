@@ -84,7 +84,7 @@ l as (
 m as (select a.var as var1, b.var as var2, a.pos as p1, b.pos as p2,
              corr(a.v, b.v) as r, stddev_pop(a.v) as sa, stddev_pop(b.v) as sb, count(*) as n
       from l a join l b on a.rid = b.rid group by all)
-select var1, var2, case when n < 2 or sa = 0 or sb = 0 or isnan(r) then null else greatest(-1.0, least(1.0, r)) end as r
+select var1, var2, case when n < 2 or sa = 0 or sb = 0 or isnan(r) then null else round(greatest(-1.0, least(1.0, r)), 12) end as r
 from m
 """
 
