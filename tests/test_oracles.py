@@ -8,6 +8,7 @@ from conftest import compare_with_sql, data_dir
 from fuelflow.plans import cycle_reports as cr
 from fuelflow.plans import holdout_reports as hr
 from fuelflow.plans import snapshot_reports as sr
+from fuelflow.plans import streams
 from fuelflow.plans import training_reports as tr
 from fuelflow.plans.pipeline_sql import CYCLE_RETENTION_SQL
 
@@ -50,6 +51,8 @@ CASES = {
     "feature_grid_reshape": (tr.feature_grid_reshape, tr.FEATURE_GRID_RESHAPE_SQL),
     "holdout_split": (tr.holdout_split, tr.HOLDOUT_SPLIT_SQL),
     "validation_tail_split": (tr.validation_tail_split, tr.VALIDATION_TAIL_SPLIT_SQL),
+    "stream_rate_alerts": (streams.stream_rate_alerts, streams.STREAM_RATE_ALERTS_SQL),
+    "stream_truck_latest": (streams.stream_truck_latest, streams.STREAM_TRUCK_LATEST_SQL),
 }
 
 
