@@ -35,14 +35,31 @@ def keep_first(df: DataFrame, keys: list[str], priority: list[Column]) -> DataFr
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def merge_cycle_history(feed: DataFrame, history: DataFrame) -> DataFrame:
+CYCLE_PRIORITY = ["quantity", "tonnage", "run_time"]
+SNAPSHOT_PRIORITY = ["slot_local", "loaded_at", "run_time"]
+
+
+def _needed(df: DataFrame, keys: list[str], columns: list[str] | None, priority: list[str],
+            extra: list[str] = ()) -> DataFrame:
+    """Project to the keys, the wanted columns and what the priority reads, so scans are pruned."""
+    if columns is None:
+        return df
+    wanted = list(dict.fromkeys(keys + list(columns) + priority + list(extra)))
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
+def merge_cycle_history(feed: DataFrame, history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Upsert the daily cycle files into the stored cycle history.
 
     One row per (truck_id, end_ts). A cycle carried by the daily files wins
     whole over the stored history, and among the files the newest file_day
     wins. A key held twice by the same source keeps the row with the larger
-    quantity (then tonnage, then run time), NULL and NaN last.
+    quantity (then tonnage, then run time), NULL and NaN last. ``columns``
+    limits the result (besides the keys) to what the caller reads.
     """
+    keys = ["truck_id", "end_ts"]
+    history = _needed(history, keys, columns, CYCLE_PRIORITY)
+    feed = _needed(feed, keys, columns, CYCLE_PRIORITY, ["file_day"])
     new = (feed.withColumn("_src", F.lit(0))
            .withColumn("_day", -F.unix_date(F.col("file_day")))
            .drop("file_day"))
@@ -50,22 +67,26 @@ def merge_cycle_history(feed: DataFrame, history: DataFrame) -> DataFrame:
     both = new.unionByName(old.select(*new.columns))
     priority = [F.col("_src"), F.col("_day"), desc_nulls_last("quantity"),
                 desc_nulls_last("tonnage"), desc_nulls_last("run_time")]
-    merged = keep_first(both, ["truck_id", "end_ts"], priority)
-    return merged.select(*history.columns)
+    merged = keep_first(both, keys, priority)
+    out = history.columns if columns is None else list(dict.fromkeys(keys + list(columns)))
+    return merged.select(*out)
 
 
-def merge_snapshot_history(new: DataFrame, history: DataFrame) -> DataFrame:
+def merge_snapshot_history(new: DataFrame, history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Upsert newly loaded snapshots into the stored snapshot history.
 
     One row per (truck_id, snapshot_ts). Newly loaded rows win whole over the
     stored history; within a source the oldest slot file wins (a row re-sent in
     a later slot's file is a copy), then the earliest load, then the larger
-    running time.
+    running time. ``columns`` limits the result (besides the keys).
     """
+    keys = ["truck_id", "snapshot_ts"]
+    new = _needed(new, keys, columns, SNAPSHOT_PRIORITY)
     fresh = new.withColumn("_src", F.lit(0))
     old = history.select(*new.columns).withColumn("_src", F.lit(1))
     both = fresh.unionByName(old)
     priority = [F.col("_src"), F.col("slot_local"), F.col("loaded_at"),
                 desc_nulls_last("run_time")]
-    merged = keep_first(both, ["truck_id", "snapshot_ts"], priority)
-    return merged.select(*new.columns)
+    merged = keep_first(both, keys, priority)
+    out = new.columns if columns is None else list(dict.fromkeys(keys + list(columns)))
+    return merged.select(*out)

@@ -18,7 +18,7 @@ from fuelflow.plans.pipeline_sql import (
     PLAUSIBILITY_RULES_SQL,
     nan_null,
 )
-from fuelflow.plans.prepare import DEFAULT_AS_OF, merged_cycles
+from fuelflow.plans.prepare import DEFAULT_AS_OF, OUTLIER_COLUMNS, merged_cycles
 from fuelflow.schema import LAG_DAYS
 from fuelflow.session import new_work_dir
 from fuelflow.sources.tables import read_table, write_table
@@ -120,7 +120,7 @@ select truck_id, end_ts, reasons from (
 
 def cycle_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merged cycle's refuel values from two refuels back."""
-    return ops.cycle_lag_features(merged_cycles(spark, data_dir))
+    return ops.cycle_lag_features(merged_cycles(spark, data_dir, ["prev_quantity", "prev_is_normal"]))
 
 
 CYCLE_LAG_FEATURES_SQL = f"""
@@ -133,7 +133,7 @@ from ({MERGED_CYCLES_SQL})
 
 def cycle_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged cycles that do not start at the truck's previous refuel: gaps and overlaps in hours."""
-    return ops.cycle_chain_gaps(merged_cycles(spark, data_dir))
+    return ops.cycle_chain_gaps(merged_cycles(spark, data_dir, ["start_ts"]))
 
 
 CYCLE_CHAIN_GAPS_SQL = f"""
@@ -152,7 +152,7 @@ def _run_hour_sql() -> str:
 
 def truck_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles, litres and litres per engine hour per truck and local day."""
-    return ops.truck_daily_consumption(merged_cycles(spark, data_dir))
+    return ops.truck_daily_consumption(merged_cycles(spark, data_dir, OUTLIER_COLUMNS + ["run_time"]))
 
 
 TRUCK_DAILY_CONSUMPTION_SQL = f"""
@@ -167,7 +167,8 @@ from d
 
 def fleet_model_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Litres per tonne and per engine hour per truck model and site."""
-    return ops.fleet_model_consumption(merged_cycles(spark, data_dir), read_table(spark, data_dir, "trucks"))
+    return ops.fleet_model_consumption(merged_cycles(spark, data_dir, OUTLIER_COLUMNS + ["run_time"]),
+                                       read_table(spark, data_dir, "trucks"))
 
 
 FLEET_MODEL_CONSUMPTION_SQL = f"""

@@ -43,7 +43,6 @@ def split_training(spark: SparkSession, data_dir: str) -> Split:
     tagged = features.holdout_split(table, split_key(table), TEST_SHARE, HOLDOUT_SEED)
     tagged = tagged.withColumn(
         "is_validation", features.key_uniform(split_key(tagged), VALIDATION_SEED) < F.lit(0.2))
-    tagged = cut_lineage(tagged)
     return Split(tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test"))
 
 
@@ -72,7 +71,6 @@ def fit_gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "gbt")
     split = split_training(spark, data_dir)
     _, _, scored = train_gbt(spark, split, FEATURES, f"{root}/model")
-    scored = cut_lineage(scored)
     metrics = scored.groupBy("origin").agg(F.count(F.lit(1)).alias("n"),
                                            F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"))
     write_table(metrics, f"{root}/metrics")

@@ -39,25 +39,40 @@ class RunConfig:
     bucket_hours: float = 6.0
 
 
-def merged_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cycle history after upserting the daily cycle files."""
+# Columns that the cycle rules read; jobs ask the merges for no more than they use.
+OUTLIER_COLUMNS = ["quantity", "duration_h", "tonnage", "loaded_time", "mean_trip_time"]
+PLAUSIBILITY_COLUMNS = ["quantity", "tonnage", "duration_h", "mean_trip_time", "off_time", "active_time",
+                        "loaded_time"]
+LABELLING_CYCLE_COLUMNS = ["start_ts", "run_time", "prev_is_normal"] + OUTLIER_COLUMNS
+
+
+def merged_cycles(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The cycle history after upserting the daily cycle files (only ``columns`` besides the keys)."""
     tune_for_wide_tables(spark)
     return merge_cycle_history(read_table(spark, data_dir, "cycle_feed"),
-                               read_table(spark, data_dir, "cycle_history"))
+                               read_table(spark, data_dir, "cycle_history"), columns)
 
 
-def merged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot history after upserting the newly loaded snapshots."""
+def merged_snapshots(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The snapshot history after upserting the newly loaded snapshots (only ``columns`` besides the keys)."""
     tune_for_wide_tables(spark)
     return merge_snapshot_history(read_table(spark, data_dir, "snapshots"),
-                                  read_table(spark, data_dir, "snapshot_history"))
+                                  read_table(spark, data_dir, "snapshot_history"), columns)
 
 
-def labelled_snapshots(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+def labelling_cycle_rows(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Merged cycles eligible for labelling, with just the columns labelling reads."""
+    start, end = label_window(config.as_of_local, config.lag_days)
+    return labelling_cycles(merged_cycles(spark, data_dir, LABELLING_CYCLE_COLUMNS), start, end)
+
+
+def labelled_snapshots(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig(),
+                       snapshot_columns: list[str] | None = None) -> DataFrame:
     """Snapshots labelled by the accepted cycles of the labelling window."""
     start, end = label_window(config.as_of_local, config.lag_days)
-    cycles = labelling_cycles(merged_cycles(spark, data_dir), start, end)
-    return label_snapshots(cycles, merged_snapshots(spark, data_dir), start, end, config.bucket_hours)
+    cycles = labelling_cycle_rows(spark, data_dir, config)
+    snaps = merged_snapshots(spark, data_dir, snapshot_columns)
+    return label_snapshots(cycles, snaps, start, end, config.bucket_hours)
 
 
 def to_training_columns(df: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -82,6 +97,10 @@ def prepare_snapshot_training(labelled: DataFrame) -> DataFrame:
     return to_training_columns(filter_plausible(recent), ["truck_id", "snapshot_ts"])
 
 
+TRAINING_SOURCE_COLUMNS = list(dict.fromkeys(TRAINING_COLUMNS + PLAUSIBILITY_COLUMNS))
+SNAPSHOT_SOURCE_COLUMNS = list(dict.fromkeys(TRAINING_SOURCE_COLUMNS + ["slot_local", "loaded_at"]))
+
+
 def cycle_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycle training table, materialised in the shared checkpoint folder.
 
@@ -89,12 +108,13 @@ def cycle_training(spark: SparkSession, data_dir: str) -> DataFrame:
     columns otherwise make the optimizer's constraint inference explode as soon
     as a join is stacked on top.
     """
-    return cut_lineage(prepare_cycle_training(merged_cycles(spark, data_dir)))
+    return cut_lineage(prepare_cycle_training(merged_cycles(spark, data_dir, TRAINING_SOURCE_COLUMNS)))
 
 
 def snapshot_training(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The snapshot training table, materialised in the shared checkpoint folder."""
-    return cut_lineage(prepare_snapshot_training(labelled_snapshots(spark, data_dir, config)))
+    labelled = labelled_snapshots(spark, data_dir, config, SNAPSHOT_SOURCE_COLUMNS)
+    return cut_lineage(prepare_snapshot_training(labelled))
 
 
 def build_training_table(cycle_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:

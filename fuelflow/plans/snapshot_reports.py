@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fuelflow.operators import labelling
 from fuelflow.operators import snapshots as ops
 from fuelflow.plans.pipeline_sql import CYCLE_RETENTION_SQL, LABELLED_SNAPSHOTS_SQL, nan_null
-from fuelflow.plans.prepare import DEFAULT_AS_OF, RunConfig, labelled_snapshots, merged_cycles, merged_snapshots
+from fuelflow.plans.prepare import DEFAULT_AS_OF, RunConfig, labelled_snapshots, labelling_cycle_rows, merged_snapshots
 from fuelflow.schema import LAG_DAYS
 from fuelflow.sources.tables import read_table
 
@@ -35,9 +35,8 @@ from snapshot_history s join cycle_history c
 
 def cycle_retention(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Per labelling cycle: snapshots matched, kept, dropped, the kept share and whether it is accepted."""
-    start, end = labelling.label_window(config.as_of_local, config.lag_days)
-    cycles = labelling.labelling_cycles(merged_cycles(spark, data_dir), start, end)
-    return labelling.cycle_retention(cycles, merged_snapshots(spark, data_dir), config.bucket_hours)
+    cycles = labelling_cycle_rows(spark, data_dir, config)
+    return labelling.cycle_retention(cycles, merged_snapshots(spark, data_dir, ["run_time"]), config.bucket_hours)
 
 
 def usable_cycle_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ from snapshots
 
 def live_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly error of the live model's in-cycle predictions against the snapshot labels, per truck."""
-    return ops.live_prediction_error(labelled_snapshots(spark, data_dir))
+    labelled = labelled_snapshots(spark, data_dir, snapshot_columns=["run_time", "prediction", "quantity", "is_normal"])
+    return ops.live_prediction_error(labelled)
 
 
 LIVE_PREDICTION_ERROR_SQL = f"""
