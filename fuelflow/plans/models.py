@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 from fuelflow.functions.scalar import wall_to_instant
 from fuelflow.learn import models as ml
 from fuelflow.learn import trainer
-from fuelflow.learn.specs import RegressorSpec, VAESpec
+from fuelflow.learn.specs import ConvRegressorSpec, RegressorSpec, VAESpec
 from fuelflow.operators import correlation, features
 from fuelflow.operators.registry import champions, mae_limit, model_path
 from fuelflow.plans.prepare import cycle_training, training_table
@@ -212,8 +212,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _network_inputs(spark: SparkSession, split: Split, columns: list[str], kind: str = "minmax"):
     params = ml.fit_scaler(split.train, columns, kind)
-    train = features.apply_scaler(split.train, columns, params)
-    test = features.apply_scaler(split.test, columns, params)
+    train = features.apply_scaler(split.train, columns, params, kind)
+    test = features.apply_scaler(split.test, columns, params, kind)
     return params, train, test
 
 
@@ -257,6 +257,117 @@ def fit_mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_mlp(spark, data_dir, JOB_MLP_WIDTHS, JOB_MLP_DROPOUT, schedule, new_work_dir(spark, "mlp"))
 
 
+# ---- convolutional regressor ---------------------------------------------------------------------
+
+GRID_ROWS, GRID_COLS = 9, 3
+GRID_FEATURES = FEATURES[:GRID_ROWS * GRID_COLS]
+# Network sizes of the registered job; the production preset is ``specs.CNN_PRESET_*``.
+JOB_CNN_FILTERS = [8, 16, 32]
+JOB_CNN_DENSE = [64, 32, 16]
+JOB_CNN_DROPOUT = [0.3, 0.3, 0.0]
+
+
+def fit_cnn(spark: SparkSession, data_dir: str, filters: list[int], dense: list[int], dropout: list[float],
+            schedule: trainer.Schedule, root: str) -> DataFrame:
+    """Train the convolutional regressor on standard-scaled 9 x 3 feature grids; save it and its curve."""
+    split = split_training(spark, data_dir)
+    params, train, test = _network_inputs(spark, split, GRID_FEATURES, kind="standard")
+    fit_rows = features.validation_tail_split(
+        train, [F.col("ts").asc(), F.col("origin").asc(), F.col("truck_id").asc()], 0.8)
+    spread = split.train.agg(F.stddev_pop(TARGET)).first()[0] or 1.0
+    spec = ConvRegressorSpec(GRID_ROWS, GRID_COLS, filters, dense, dropout, spread, batch_size=1024,
+                             seed=schedule.seed)
+    shards = trainer.shard(fit_rows.where(F.col("part") == "fit"), KEY, spec.batch_size)
+    val = trainer.shard(fit_rows.where(F.col("part") == "validation"), KEY, spec.batch_size)
+    state, history = trainer.fit(spark, spec, shards, val, GRID_FEATURES, TARGET, schedule)
+    ml.save_state(spark, state, f"{root}/model/state")
+    ml.save_scaler(spark, params, f"{root}/model/scaler")
+    ml.save_meta(spark, {"kind": "cnn", "features": GRID_FEATURES, "filters": filters, "dense": dense,
+                         "dropout": dropout, "y_std": spread}, f"{root}/model/meta")
+    write_table(_epoch_table(spark, history), f"{root}/epoch_log")
+    scored = trainer.predict(spark, spec, state, test, GRID_FEATURES, "predicted", KEY + [TARGET])
+    return scored.select(*KEY, F.col(TARGET).alias("actual"), "predicted")
+
+
+def train_cnn_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convolutional regressor over each row's 9 x 3 feature grid; predictions for the test rows."""
+    schedule = trainer.Schedule(max_epochs=1200, patience=25, min_delta=500.0, lr=1e-3, lr_patience=25,
+                                lr_min=5e-4, local_epochs=5)
+    return fit_cnn(spark, data_dir, JOB_CNN_FILTERS, JOB_CNN_DENSE, JOB_CNN_DROPOUT, schedule,
+                   new_work_dir(spark, "cnn"))
+
+
+# ---- architecture search --------------------------------------------------------------------------
+
+# Search space of the random search: units per layer as (low, high, step), activations, first dropout.
+SEARCH_UNITS = [(64, 512, 16), (32, 256, 16), (16, 128, 16)]
+SEARCH_ACTIVATIONS = ["relu", "linear"]
+SEARCH_DROPOUT = [0.1, 0.2, 0.3, 0.4, 0.5]
+SEARCH_LATER_DROPOUT = [0.3, 0.3]
+SEARCH_SEED = 20
+# Trials of the registered job; the production search runs 150 trials of 150 epochs.
+JOB_SEARCH_TRIALS = 3
+JOB_SEARCH_EPOCHS = 30
+
+
+def search_space(trials: int, seed: int = SEARCH_SEED) -> list[dict]:
+    """A seeded list of hyper-parameter draws, one per trial."""
+    import random
+    rng = random.Random(seed)
+    out = []
+    for t in range(1, trials + 1):
+        units = [rng.randrange(lo, hi + 1, step) for lo, hi, step in SEARCH_UNITS]
+        out.append({"trial_id": t, "units_1": units[0], "units_2": units[1], "units_3": units[2],
+                    "activation": rng.choice(SEARCH_ACTIVATIONS), "dropout": rng.choice(SEARCH_DROPOUT)})
+    return out
+
+
+TRIAL_SCHEMA = StructType([
+    StructField("trial_id", LongType()), StructField("execution", IntegerType()),
+    StructField("hp", StructType([StructField("units_1", IntegerType()), StructField("units_2", IntegerType()),
+                                  StructField("units_3", IntegerType()), StructField("activation", StringType()),
+                                  StructField("dropout", DoubleType())])),
+    StructField("mse", DoubleType()), StructField("val_mse", DoubleType()),
+])
+
+
+def random_search(spark: SparkSession, data_dir: str, trials: int, executions: int, epochs: int,
+                  root: str) -> DataFrame:
+    """Train every drawn architecture ``executions`` times on the cluster; one row per execution."""
+    split = split_training(spark, data_dir)
+    _, train, _ = _network_inputs(spark, split, FEATURES)
+    parts = features.validation_tail_split(
+        train, [F.col("ts").asc(), F.col("origin").asc(), F.col("truck_id").asc()], 0.8)
+    spread = split.train.agg(F.avg(TARGET).alias("m"), F.stddev_pop(TARGET).alias("s")).first()
+    fit_rows = trainer.shard(parts.where(F.col("part") == "fit"), KEY, 60)
+    val_rows = trainer.shard(parts.where(F.col("part") == "validation"), KEY, 60)
+    results = []
+    for hp in search_space(trials):
+        for execution in range(1, executions + 1):
+            seed = SEARCH_SEED * 1000 + hp["trial_id"] * 10 + execution
+            spec = RegressorSpec(len(FEATURES), [hp["units_1"], hp["units_2"], hp["units_3"]],
+                                 [hp["dropout"]] + SEARCH_LATER_DROPOUT, spread["m"], spread["s"] or 1.0,
+                                 batch_size=60, loss="mse", seed=seed, activation=hp["activation"])
+            schedule = trainer.Schedule(max_epochs=epochs, patience=25, min_delta=500.0, lr=1e-3,
+                                        lr_patience=25, lr_min=5e-3, local_epochs=10, seed=seed)
+            state, history = trainer.fit(spark, spec, fit_rows, val_rows, FEATURES, TARGET, schedule)
+            train_mse = trainer.evaluate(spark, spec, state, fit_rows, FEATURES, TARGET)
+            val_mse = trainer.evaluate(spark, spec, state, val_rows, FEATURES, TARGET)
+            params = {k: hp[k] for k in ("units_1", "units_2", "units_3", "activation")}
+            results.append((hp["trial_id"], execution, {**params, "dropout": float(hp["dropout"])},
+                            train_mse, val_mse))
+    table = spark.createDataFrame(results, TRIAL_SCHEMA)
+    write_table(table, f"{root}/search_trials")
+    return spark.read.schema(TRIAL_SCHEMA).parquet(f"{root}/search_trials")
+
+
+def tune_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search over widths, activation and dropout, three runs per trial, ranked by validation MSE."""
+    from fuelflow.operators.curves import top_trials
+    runs = random_search(spark, data_dir, JOB_SEARCH_TRIALS, 3, JOB_SEARCH_EPOCHS, new_work_dir(spark, "search"))
+    return top_trials(runs, 10)
+
+
 # ---- variational autoencoder ----------------------------------------------------------------------
 
 VAE_COLUMNS = [TARGET] + FEATURES[:27]

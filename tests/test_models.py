@@ -91,3 +91,24 @@ def test_network_gradients_match_finite_differences():
         down = loss()
         p[idx] = old
         assert (up - down) / 2e-6 == pytest.approx(grads[key][idx], rel=1e-4, abs=1e-6)
+
+
+def test_cnn_beats_the_mean(spark, folder):
+    rows = models.train_cnn_regressor(spark, folder).collect()
+    assert rows and all(math.isfinite(r["predicted"]) for r in rows)
+    assert _mae(rows) <= 0.8 * _baseline_mae(spark, folder)
+
+
+def test_search_ranks_every_trial_by_validation_error(spark, folder):
+    rows = models.tune_architecture(spark, folder).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, models.JOB_SEARCH_TRIALS + 1))
+    assert all(r["n_runs"] == 3 for r in rows)
+    values = [r["mean_val_mse"] for r in rows]
+    assert values == sorted(values)
+    for r in rows:
+        assert 64 <= r["units_1"] <= 512 and r["units_1"] % 16 == 0
+        assert r["activation"] in ("relu", "linear") and 0.1 <= r["dropout"] <= 0.5
+
+
+def test_search_space_is_reproducible():
+    assert models.search_space(5) == models.search_space(5)
