@@ -18,9 +18,8 @@ from fuelflow.schema import FEATURES, TARGET, TRAINING_COLUMNS, feed_subsets, mo
 
 
 def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table (a global statistic) to every row, by broadcast."""
-    return (df.withColumn("_one", F.lit(0))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one"))
+    """Attach the columns of a one-row table (a global statistic) to every row, as scalar subqueries."""
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def table_summary(tables: dict[str, DataFrame], target: str = TARGET) -> DataFrame:
