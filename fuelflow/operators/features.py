@@ -123,6 +123,18 @@ def standard_expr(c: str, params: dict[str, float]) -> Column:
     return (F.col(c).cast("double") - F.lit(mu or 0.0)) / F.lit(sd if sd else 1.0)
 
 
+def rescale(df: DataFrame, columns: list[str], fitted: dict[str, float], production: dict[str, float]) -> DataFrame:
+    """Undo one min-max scaler and apply another: the production model's scaler on new rows."""
+    raw = df.withColumns({c: minmax_inverse_expr(c, fitted) for c in columns})
+    return raw.withColumns({c: minmax_expr(c, production) for c in columns})
+
+
+def sort_rows(df: DataFrame, by: list[str], ascending: list[bool] | None = None) -> DataFrame:
+    """Global sort on one or more keys with NULLs last (a range-partitioned sort, not a single task)."""
+    asc = ascending or [True] * len(by)
+    return df.orderBy(*[F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in zip(by, asc)])
+
+
 def apply_scaler(df: DataFrame, columns: list[str], params: dict[str, float], kind: str = "minmax") -> DataFrame:
     expr = minmax_expr if kind == "minmax" else standard_expr
     return df.withColumns({c: expr(c, params) for c in columns})

@@ -174,6 +174,33 @@ def fit_feed_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_subsets(spark, data_dir, new_work_dir(spark, "feed_subsets")).drop("path")
 
 
+CHAMPION_SCHEMA = StructType([StructField("model", StringType()), StructField("version", IntegerType()),
+                              StructField("path", StringType()), StructField("stored_mae", DoubleType()),
+                              StructField("fresh_mae", DoubleType()), StructField("n_test", LongType())])
+
+
+def score_champions(spark: SparkSession, store: str, registry: DataFrame, test: DataFrame) -> DataFrame:
+    """Score the real-cycle test rows with each model's champion and its own scaler.
+
+    Champions are read from ``store``/<registry path>; a champion whose files
+    are absent gets a NULL fresh MAE. The registry itself is small (one row per
+    model version), so its champions are listed on the driver.
+    """
+    from fuelflow.sources.files import existing
+    rows = []
+    real = test.where(F.col("origin") == "cycle")
+    for r in champions(registry).collect():
+        path = f"{store.rstrip('/')}/{r['path'].strip('/')}"
+        fresh, n = None, None
+        if existing(spark, [f"{path}/meta"]):
+            scored = ml.score_stored_gbt(spark, path, real)
+            stats = scored.agg(F.avg(F.abs(F.col("predicted") - F.col(TARGET))).alias("m"),
+                               F.count(F.lit(1)).alias("n")).first()
+            fresh, n = stats["m"], stats["n"]
+        rows.append((r["model"], r["version"], r["path"], r["mae"], fresh, n))
+    return spark.createDataFrame(rows, CHAMPION_SCHEMA)
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain every available feed model, gate each against its limit and champion, update the registry.
 
@@ -204,8 +231,12 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in decided.where(F.col("decision") == "promote").collect():
         model, params, cols = ml.load_gbt(spark, r["path"])
         ml.save_gbt(spark, model, params, cols, f"{root}/{r['registry_path']}")
-    return decided.select("model", "n_features", "n_test", "mae", "limit_mae", "stored_mae", "decision",
-                          "version", "registry_path")
+    test = split_training(spark, data_dir).test
+    fresh = score_champions(spark, root, registry, test).select(
+        "model", F.col("fresh_mae").alias("champion_fresh_mae"))
+    return decided.join(fresh, "model", "left").select(
+        "model", "n_features", "n_test", "mae", "limit_mae", "stored_mae", "champion_fresh_mae", "decision",
+        "version", "registry_path")
 
 
 # ---- neural regressor -----------------------------------------------------------------------------

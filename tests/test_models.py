@@ -112,3 +112,19 @@ def test_search_ranks_every_trial_by_validation_error(spark, folder):
 
 def test_search_space_is_reproducible():
     assert models.search_space(5) == models.search_space(5)
+
+
+def test_retrain_promotes_and_stored_champions_rescore(spark, folder):
+    from fuelflow.session import new_work_dir
+    root = new_work_dir(spark, "retrain-test")
+    metrics = models.fit_subsets(spark, folder, root)
+    names = {r["model"] for r in metrics.collect()}
+    assert names == {"gps", "loads", "mems", "gps_loads", "gps_mems", "loads_mems", "gps_loads_mems"}
+    assert all(r["mae"] >= 0 for r in metrics.collect())
+    reg = spark.createDataFrame([(r["model"], 1, r["mae"], f"models/{r['model']}/", None)
+                                 for r in metrics.collect()],
+                                "model string, version int, mae double, path string, registered_at timestamp")
+    test = models.split_training(spark, folder).test
+    scored = {r["model"]: r for r in models.score_champions(spark, root, reg, test).collect()}
+    for r in metrics.collect():
+        assert abs(round(scored[r["model"]]["fresh_mae"], 3) - r["mae"]) <= 1e-3
