@@ -197,7 +197,8 @@ MAE_LIMITS = {
 }
 DEFAULT_MAE_LIMIT = 300.0
 
-# Reference dates of a run: it works as of ASOF_LOCAL and stays LAG_DAYS behind.
+# Fixed local times of a run: the earliest labelled cycle, the start of training data, and how many
+# days a run stays behind its as-of time.
 EARLIEST_CYCLE_LOCAL = "2019-11-04 00:00:00"
 TRAINING_SINCE = "2019-11-01 00:00:00"
 LAG_DAYS = 3
