@@ -21,9 +21,9 @@ def _glob(data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def rate_alert_board(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+def rate_alert_board(spark: SparkSession, source: str, work_dir: str, watermark: str | None = None) -> DataFrame:
     """Run (or resume) the rate-alert stream over ``source`` and return the alert board."""
-    updates = boards.rate_alert_updates(boards.stream_source(spark, source, CYCLE_FEED_SCHEMA))
+    updates = boards.rate_alert_updates(boards.stream_source(spark, source, CYCLE_FEED_SCHEMA), watermark)
     boards.run_board(updates, f"{work_dir}/board", f"{work_dir}/checkpoint")
     return boards.read_board(spark, f"{work_dir}/board", ["truck_id", "end_ts"], updates.schema)
 

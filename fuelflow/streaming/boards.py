@@ -49,10 +49,20 @@ def alerting_rows(feed: DataFrame) -> DataFrame:
             .select("truck_id", "end_ts", "file_day", rate.alias("litres_per_hour")))
 
 
-def rate_alert_updates(feed_stream: DataFrame) -> DataFrame:
-    """Per alerting cycle: the earliest daily file that showed it, with that file's rate."""
+def rate_alert_updates(feed_stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Per alerting cycle: the earliest daily file that showed it, with that file's rate.
+
+    Only alerting rows reach the state store, one row per alerting cycle. With
+    ``watermark`` (e.g. '30 days') the state of cycles that ended longer ago
+    than that behind the latest seen cycle is dropped; rows arriving later
+    than the watermark are then ignored, so leave it unset unless loads are
+    known to arrive within it.
+    """
+    rows = alerting_rows(feed_stream)
+    if watermark:
+        rows = rows.withWatermark("end_ts", watermark)
     first = F.min_by(F.struct("file_day", "litres_per_hour"), "file_day")
-    return (alerting_rows(feed_stream).groupBy("truck_id", "end_ts").agg(first.alias("_a"))
+    return (rows.groupBy("truck_id", "end_ts").agg(first.alias("_a"))
             .select("truck_id", "end_ts", "_a.file_day", "_a.litres_per_hour"))
 
 
