@@ -148,3 +148,17 @@ def test_feed_subset_columns_and_pruning_shapes(spark):
     assert len(pruned) == 59 and pruned[0]["kept"]
     kept = {r["feature"] for r in pruned if r["kept"]}
     assert all(r["pruned_by"] in kept for r in pruned if not r["kept"])
+
+
+@pytest.mark.parametrize("job", [sr.cycle_retention, hr.error_metrics, hr.asymmetric_batch_loss,
+                                 sr.running_max_runtime], ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, job):
+    from conftest import rows_of_spark
+    folder = data_dir("odd")
+    a = sorted(rows_of_spark(job(spark, folder)), key=str)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(rows_of_spark(job(spark, folder)), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
