@@ -163,3 +163,32 @@ def test_promotion_decisions(spark):
     new_reg = registry.update_registry(scores, reg, at)
     again = registry.update_registry(scores, new_reg, at)
     assert new_reg.count() == 4 and again.count() == 4
+
+
+def test_network_state_survives_a_parquet_round_trip(spark, tmp_path):
+    import numpy as np
+
+    from fuelflow.learn import models as ml
+    from fuelflow.learn.specs import RegressorSpec
+    spec = RegressorSpec(3, [4, 2], [0.0, 0.0], 100.0, 10.0, batch_size=8)
+    state = spec.init_state()
+    X = np.random.default_rng(0).normal(size=(5, 3))
+    path = str(tmp_path / "state")
+    ml.save_state(spark, state, path)
+    again = ml.load_state(spark, path)
+    assert set(again) == set(state)
+    assert np.array_equal(spec.predict(state, X), spec.predict(again, X))
+
+
+def test_rescale_moves_rows_to_the_production_scaler(spark):
+    df = spark.createDataFrame([(0.0,), (0.5,), (1.0,)], "x double")
+    fitted = {"min__x": 10.0, "max__x": 20.0}
+    production = {"min__x": 0.0, "max__x": 40.0}
+    got = [r["x"] for r in features.rescale(df, ["x"], fitted, production).orderBy("x").collect()]
+    assert got == [0.25, 0.375, 0.5]
+
+
+def test_sort_rows_puts_nulls_last(spark):
+    df = spark.createDataFrame([(2.0, "b"), (None, "a"), (1.0, "c"), (1.0, "a")], "v double, k string")
+    got = [(r["v"], r["k"]) for r in features.sort_rows(df, ["v", "k"], [True, False]).collect()]
+    assert got == [(1.0, "c"), (1.0, "a"), (2.0, "b"), (None, "a")]
