@@ -28,15 +28,26 @@ def asc_nulls_last(c: str | Column) -> Column:
 
 
 def keep_first(df: DataFrame, keys: list[str], priority: list[Column]) -> DataFrame:
-    """One row per key: the row with the smallest ``priority`` tuple (no NULL components)."""
+    """One row per key: the row with the smallest ``priority`` tuple (no NULL components).
+
+    Rows that tie on the priority are ordered by their remaining columns, in
+    column order, ascending with NULLs first, so the pick is the same on every
+    run whatever the partitioning. The minimum is taken over one struct of
+    priority and row, so the row is carried once.
+    """
     payload = [c for c in df.columns if c not in keys]
-    order = F.struct(*[p.alias(f"p{i}") for i, p in enumerate(priority)])
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), order).alias("_row"))
+    packed = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(priority)], *[F.col(c) for c in payload])
+    picked = df.groupBy(*keys).agg(F.min(packed).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
 CYCLE_PRIORITY = ["quantity", "tonnage", "run_time"]
 SNAPSHOT_PRIORITY = ["slot_local", "loaded_at", "run_time"]
+# Columns every merge carries, so that rows of one key that tie on the priority are told apart by
+# the same values in every job, however few columns the job reads.
+CYCLE_TIEBREAK = ["start_ts", "prev_quantity", "is_normal", "prev_is_normal", "duration_h", "loaded_time"]
+SNAPSHOT_TIEBREAK = ["quantity", "prev_quantity", "is_normal", "prev_is_normal", "duration_h", "last_refuel_ts",
+                     "prediction", "tonnage"]
 
 
 def _needed(df: DataFrame, keys: list[str], columns: list[str] | None, priority: list[str],
@@ -58,8 +69,8 @@ def merge_cycle_history(feed: DataFrame, history: DataFrame, columns: list[str]
     limits the result (besides the keys) to what the caller reads.
     """
     keys = ["truck_id", "end_ts"]
-    history = _needed(history, keys, columns, CYCLE_PRIORITY)
-    feed = _needed(feed, keys, columns, CYCLE_PRIORITY, ["file_day"])
+    history = _needed(history, keys, columns, CYCLE_PRIORITY + CYCLE_TIEBREAK)
+    feed = _needed(feed, keys, columns, CYCLE_PRIORITY + CYCLE_TIEBREAK, ["file_day"])
     new = (feed.withColumn("_src", F.lit(0))
            .withColumn("_day", -F.unix_date(F.col("file_day")))
            .drop("file_day"))
@@ -81,7 +92,7 @@ def merge_snapshot_history(new: DataFrame, history: DataFrame, columns: list[str
     running time. ``columns`` limits the result (besides the keys).
     """
     keys = ["truck_id", "snapshot_ts"]
-    new = _needed(new, keys, columns, SNAPSHOT_PRIORITY)
+    new = _needed(new, keys, columns, SNAPSHOT_PRIORITY + SNAPSHOT_TIEBREAK)
     fresh = new.withColumn("_src", F.lit(0))
     old = history.select(*new.columns).withColumn("_src", F.lit(1))
     both = fresh.unionByName(old)

@@ -7,7 +7,7 @@ compares results. Column lists come from ``fuelflow.schema``.
 
 from __future__ import annotations
 
-from fuelflow.schema import DOUBLE_MEASURES, MEASURE_COLUMNS, TRAINING_COLUMNS
+from fuelflow.schema import CYCLE_HISTORY_SCHEMA, DOUBLE_MEASURES, MEASURE_COLUMNS, SNAPSHOT_SCHEMA, TRAINING_COLUMNS
 
 
 def nan_null(c: str) -> str:
@@ -19,6 +19,11 @@ def flag_code_sql(c: str) -> str:
     return f"(case when lower({c}) = 'true' then 1 when lower({c}) = 'false' then 0 end)"
 
 
+def _row_order(schema, keys: list[str]) -> str:
+    """Order by every non-key column, ascending with NULLs first: the merge's tie-break."""
+    return ", ".join(f"{f.name} asc nulls first" for f in schema.fields if f.name not in keys)
+
+
 # Instants of the fixed local times the default run uses (America/Santiago, UTC-3 on those days).
 EARLIEST_CYCLE_UTC = "timestamptz '2019-11-04 03:00:00+00'"
 LABEL_END_UTC = "timestamptz '2024-09-30 03:00:00+00'"
@@ -32,7 +37,7 @@ select * exclude (_src, _day) from (
 ) qualify row_number() over (
     partition by truck_id, end_ts
     order by _src, _day desc, {nan_null('quantity')} desc nulls last, {nan_null('tonnage')} desc nulls last,
-             {nan_null('run_time')} desc nulls last) = 1
+             {nan_null('run_time')} desc nulls last, {_row_order(CYCLE_HISTORY_SCHEMA, ["truck_id", "end_ts"])}) = 1
 """
 
 MERGED_SNAPSHOTS_SQL = f"""
@@ -42,7 +47,8 @@ select * exclude (_src) from (
     select 1 as _src, * from snapshot_history
 ) qualify row_number() over (
     partition by truck_id, snapshot_ts
-    order by _src, slot_local, loaded_at, {nan_null('run_time')} desc nulls last) = 1
+    order by _src, slot_local, loaded_at, {nan_null('run_time')} desc nulls last,
+             {_row_order(SNAPSHOT_SCHEMA, ["truck_id", "snapshot_ts"])}) = 1
 """
 
 _q, _h, _t = nan_null("quantity"), nan_null("duration_h"), nan_null("tonnage")

@@ -10,9 +10,17 @@ from fuelflow.plans import holdout_reports as hr
 from fuelflow.plans import snapshot_reports as sr
 from fuelflow.plans import streams
 from fuelflow.plans import training_reports as tr
+from fuelflow.plans import pipeline_sql as ps
+from fuelflow.plans import prepare
 from fuelflow.plans.pipeline_sql import CYCLE_RETENTION_SQL
 
 CASES = {
+    "merge_cycle_history": (prepare.merged_cycles, ps.MERGED_CYCLES_SQL),
+    "merge_snapshot_history": (prepare.merged_snapshots, ps.MERGED_SNAPSHOTS_SQL),
+    "label_snapshots": (prepare.labelled_snapshots, ps.LABELLED_SNAPSHOTS_SQL),
+    "prepare_cycle_training": (prepare.cycle_training, ps.CYCLE_TRAINING_SQL),
+    "prepare_snapshot_training": (prepare.snapshot_training, ps.SNAPSHOT_TRAINING_SQL),
+    "build_training_table": (prepare.training_table, ps.TRAINING_TABLE_SQL),
     "error_metrics": (hr.error_metrics, hr.ERROR_METRICS_SQL),
     "error_histogram": (hr.error_histogram, hr.ERROR_HISTOGRAM_SQL),
     "error_direction": (hr.error_direction, hr.ERROR_DIRECTION_SQL),
