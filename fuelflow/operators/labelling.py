@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelflow.functions.scalar import clean, local_instant, safe_ratio, wall_to_instant
-from fuelflow.operators.filters import filter_cycle_outliers, filter_flag_true
+from fuelflow.operators.filters import filter_cycle_outliers, filter_flag_true, filter_time_range
 from fuelflow.operators.intervals import interval_join
 from fuelflow.schema import EARLIEST_CYCLE_LOCAL
 
@@ -30,8 +30,7 @@ def label_window(as_of_local: str, lag_days: int) -> tuple[Column, Column]:
 
 def labelling_cycles(merged_cycles: DataFrame, start: Column, end: Column) -> DataFrame:
     """Cycles eligible for labelling: outlier-free, ending in [start, end], after a normal refuel."""
-    kept = filter_cycle_outliers(merged_cycles)
-    kept = kept.where((F.col("end_ts") >= start) & (F.col("end_ts") <= end))
+    kept = filter_time_range(filter_cycle_outliers(merged_cycles), "end_ts", start, end)
     return filter_flag_true(kept, "prev_is_normal")
 
 
@@ -106,6 +105,6 @@ def label_snapshots(cycles: DataFrame, snapshots: DataFrame, start: Column, end:
     accepted = scored.where(kept & ((F.col("_matched") - F.col("_kept")) <= MAX_DROPPED))
     labelled = (accepted
                 .withColumn("quantity", safe_ratio("cycle_quantity", "cycle_run_time") * clean("run_time"))
-                .withColumn("is_normal", F.lit("True"))
-                .where((F.col("snapshot_ts") >= start) & (F.col("snapshot_ts") <= end)))
+                .withColumn("is_normal", F.lit("True")))
+    labelled = filter_time_range(labelled, "snapshot_ts", start, end)
     return labelled.drop("_matched", "_kept", "cycle_run_time", "cycle_quantity")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelflow.functions.scalar import clean, flag_code, local_instant
-from fuelflow.operators.filters import filter_plausible
+from fuelflow.operators.filters import filter_plausible, filter_time_range
 from fuelflow.operators.labelling import label_snapshots, label_window, labelling_cycles
 from fuelflow.operators.merge import keep_first, merge_cycle_history, merge_snapshot_history
 from fuelflow.schema import FLAG_COLUMNS, LAG_DAYS, TRAINING_COLUMNS, TRAINING_SINCE
@@ -86,14 +86,14 @@ def to_training_columns(df: DataFrame, key_cols: list[str]) -> DataFrame:
 
 def prepare_cycle_training(cycles: DataFrame) -> DataFrame:
     """Training rows from merged cycles: recent, plausible and complete. Key (truck_id, end_ts)."""
-    recent = cycles.where(F.col("end_ts") > local_instant(TRAINING_SINCE))
+    recent = filter_time_range(cycles, "end_ts", local_instant(TRAINING_SINCE), strict_start=True)
     return to_training_columns(filter_plausible(recent), ["truck_id", "end_ts"])
 
 
 def prepare_snapshot_training(labelled: DataFrame) -> DataFrame:
     """Training rows from labelled snapshots, one per (truck_id, snapshot_ts); the earlier cycle wins."""
     single = keep_first(labelled, ["truck_id", "snapshot_ts"], [F.col("end_ts")])
-    recent = single.where(F.col("snapshot_ts") > local_instant(TRAINING_SINCE))
+    recent = filter_time_range(single, "snapshot_ts", local_instant(TRAINING_SINCE), strict_start=True)
     return to_training_columns(filter_plausible(recent), ["truck_id", "snapshot_ts"])
 
 

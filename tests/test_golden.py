@@ -192,3 +192,13 @@ def test_sort_rows_puts_nulls_last(spark):
     df = spark.createDataFrame([(2.0, "b"), (None, "a"), (1.0, "c"), (1.0, "a")], "v double, k string")
     got = [(r["v"], r["k"]) for r in features.sort_rows(df, ["v", "k"], [True, False]).collect()]
     assert got == [(1.0, "c"), (1.0, "a"), (2.0, "b"), (None, "a")]
+
+
+def test_nan_reads_as_null_and_sessions_get_the_wide_table_setting(spark):
+    from fuelflow.session import build_session
+    from fuelflow.sources.tables import nan_to_null
+    df = spark.createDataFrame([(float("nan"), 1.0, "x")], "a double, b double, c string")
+    r = nan_to_null(df).first()
+    assert r["a"] is None and r["b"] == 1.0 and r["c"] == "x"
+    session = build_session("check")
+    assert session.conf.get("spark.sql.constraintPropagation.enabled") == "false"
