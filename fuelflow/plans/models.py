@@ -8,8 +8,11 @@ location. Training rows stay on the executors throughout.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -17,13 +20,16 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 from fuelflow.functions.scalar import wall_to_instant
 from fuelflow.learn import models as ml
 from fuelflow.learn import trainer
+from fuelflow.learn.nn import dumps, loads
 from fuelflow.learn.specs import ConvRegressorSpec, RegressorSpec, VAESpec
 from fuelflow.operators import correlation, features
+from fuelflow.operators.curves import top_trials
 from fuelflow.operators.registry import champions, mae_limit, model_path
 from fuelflow.plans.prepare import cycle_training, training_table
 from fuelflow.plans.training_reports import HOLDOUT_SEED, TEST_SHARE, split_key
 from fuelflow.schema import FEATURES, TARGET, feed_subsets, model_name, subset_columns
 from fuelflow.session import cut_lineage, new_work_dir
+from fuelflow.sources.files import existing
 from fuelflow.sources.tables import read_table, write_csv, write_table
 
 KEY = ["origin", "truck_id", "ts"]
@@ -186,7 +192,6 @@ def score_champions(spark: SparkSession, store: str, registry: DataFrame, test:
     are absent gets a NULL fresh MAE. The registry itself is small (one row per
     model version), so its champions are listed on the driver.
     """
-    from fuelflow.sources.files import existing
     rows = []
     real = test.where(F.col("origin") == "cycle")
     for r in champions(registry).collect():
@@ -343,7 +348,6 @@ JOB_SEARCH_EPOCHS = 30
 
 def search_space(trials: int, seed: int = SEARCH_SEED) -> list[dict]:
     """A seeded list of hyper-parameter draws, one per trial."""
-    import random
     rng = random.Random(seed)
     out = []
     for t in range(1, trials + 1):
@@ -394,7 +398,6 @@ def random_search(spark: SparkSession, data_dir: str, trials: int, executions: i
 
 def tune_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search over widths, activation and dropout, three runs per trial, ranked by validation MSE."""
-    from fuelflow.operators.curves import top_trials
     runs = random_search(spark, data_dir, JOB_SEARCH_TRIALS, 3, JOB_SEARCH_EPOCHS, new_work_dir(spark, "search"))
     return top_trials(runs, 10)
 
@@ -447,9 +450,6 @@ def train_vae(spark: SparkSession, data_dir: str, epochs: int = 50, root: str |
 
 def vae_terms(spark: SparkSession, spec: VAESpec, state: dict, df: DataFrame, columns: list[str]) -> tuple[float, float]:
     """Mean KL and reconstruction terms of ``state`` over ``df``, on the executors."""
-    import numpy as np
-    import pandas as pd
-    from fuelflow.learn.nn import dumps, loads
     bc = spark.sparkContext.broadcast(dumps(state))
 
     def part(iterator, bc=bc):
@@ -486,9 +486,6 @@ def train_vae_generator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent means of every autoencoder row."""
-    import numpy as np
-    import pandas as pd
-    from fuelflow.learn.nn import dumps, loads
     fit_ = train_vae(spark, data_dir, 50)
     spec, bc = fit_.spec, spark.sparkContext.broadcast(dumps(fit_.state))
 
@@ -506,9 +503,6 @@ def vae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vae_generate(spark: SparkSession, data_dir: str, samples: int = 1, seed: int = 20) -> DataFrame:
     """Synthetic rows sampled around every real row's latent code, decoded and un-scaled."""
-    import numpy as np
-    import pandas as pd
-    from fuelflow.learn.nn import dumps, loads
     fit_ = train_vae(spark, data_dir, 50)
     spec, params = fit_.spec, fit_.params
     bc = spark.sparkContext.broadcast(dumps(fit_.state))
