@@ -162,3 +162,28 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_merging_the_same_loads_again_changes_nothing(spark):
+    from conftest import rows_of_spark
+    from fuelflow.operators.merge import merge_cycle_history, merge_snapshot_history
+    from fuelflow.sources.tables import read_table
+    folder = data_dir("odd")
+    feed, history = read_table(spark, folder, "cycle_feed"), read_table(spark, folder, "cycle_history")
+    once = merge_cycle_history(feed, history)
+    twice = merge_cycle_history(feed, once)
+    assert sorted(rows_of_spark(once), key=str) == sorted(rows_of_spark(twice), key=str)
+    snaps, snap_hist = read_table(spark, folder, "snapshots"), read_table(spark, folder, "snapshot_history")
+    s_once = merge_snapshot_history(snaps, snap_hist)
+    s_twice = merge_snapshot_history(snaps, s_once)
+    assert sorted(rows_of_spark(s_once), key=str) == sorted(rows_of_spark(s_twice), key=str)
+
+
+def test_minmax_scaling_inverts(spark):
+    from fuelflow.operators import features
+    df = spark.createDataFrame([(3.0, -1.0), (5.5, 2.0), (9.0, 4.0)], "a double, b double")
+    params = features.scaler_params(features.fit_minmax(df, ["a", "b"]))
+    scaled = features.apply_scaler(df, ["a", "b"], params)
+    back = scaled.select(*[features.minmax_inverse_expr(c, params).alias(c) for c in ("a", "b")])
+    got = sorted((round(r["a"], 9), round(r["b"], 9)) for r in back.collect())
+    assert got == [(3.0, -1.0), (5.5, 2.0), (9.0, 4.0)]
