@@ -128,3 +128,24 @@ def test_retrain_promotes_and_stored_champions_rescore(spark, folder):
     scored = {r["model"]: r for r in models.score_champions(spark, root, reg, test).collect()}
     for r in metrics.collect():
         assert abs(round(scored[r["model"]]["fresh_mae"], 3) - r["mae"]) <= 1e-3
+
+
+def test_trainer_is_deterministic_for_a_seed_and_shard_count(spark):
+    from fuelflow.learn import trainer
+    from fuelflow.learn.specs import RegressorSpec
+    rng = np.random.default_rng(3)
+    # Made-up regression rows for the test: litres linear in two features plus noise.
+    rows = [(i, float(a), float(b), float(500 + 300 * a - 200 * b + rng.normal(0, 5)))
+            for i, (a, b) in enumerate(rng.uniform(0, 1, size=(300, 2)))]
+    df = spark.createDataFrame(rows, "k long, a double, b double, quantity double")
+    shards = trainer.shard(df, ["k"], 64, max_shards=3)
+    schedule = trainer.Schedule(max_epochs=6, patience=100, min_delta=0.0, local_epochs=2, seed=11)
+    runs = []
+    for _ in range(2):
+        spec = RegressorSpec(2, [8, 4], [0.0, 0.0], 500.0, 100.0, batch_size=64, loss="asymmetric", seed=11)
+        state, history = trainer.fit(spark, spec, shards, shards, ["a", "b"], "quantity", schedule)
+        runs.append((state, [r["loss"] for r in history.rows]))
+    (s1, h1), (s2, h2) = runs
+    assert h1 == h2 and len(h1) == 6
+    assert all(np.array_equal(s1[k], s2[k]) for k in s1)
+    assert h1[-1] < h1[0]
