@@ -10,6 +10,7 @@ encoded again as one, until both sides agree.
 from __future__ import annotations
 
 import os
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,11 +26,14 @@ from tokenizers import Tokenizer
 from fuelflow.llm.storage import store
 
 DICTIONARY_CHUNKS = 20_000      # with chunks of about 64 words, some 20 MB
-CACHED_WORDS = 300_000          # words a task remembers
+CACHED_WORDS = 400_000          # words a task remembers: this many that came back, and as many seen once
 BLOCK_BYTES = 1 << 22           # text that a task encodes at once
 _CUT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CUT_BITS = np.uint64(58)       # one word in 64 ends a chunk
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_PUNCTUATION = string.punctuation.encode()
+_TAILS = [b".", b",", b"'", b"...", b"?!", b"$$$", b"%)", b"_", b"-"]
+_CAPITALS = string.ascii_uppercase.encode()
 _PROBES = ["one two", "A  b\n\tC", "it's 12 o'clock, isn't it?  ", "(x) <y> é ñ, ç\r\n- 3.14"]
 
 
@@ -58,10 +62,20 @@ class Encoder:
         self.tokenizer.no_padding()
         top = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.dtype = np.dtype("<u2" if top < 2**16 else "<u4")
-        self._words: dict[bytes, bytes] = {}
+        self._codes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(top + 1)]
+        self._regular: dict[bytes, bytes] = {}
+        self._once: dict[bytes, bytes] = {}
         # Some tokenizers drop white space and never look across it. Their words can be encoded one by one.
         self.by_word = all(
             b"".join(self.encode_whole(p.encode().split())) == self.encode_whole([p.encode()])[0] for p in _PROBES)
+        # Some also part a word from its closing punctuation, or fold capitals.
+        self.by_stem = self.by_word and all(
+            b"".join(self.encode_whole([b"word", tail])) == self.encode_whole([b"word" + tail])[0] for tail in _TAILS)
+        self._fold = self.by_word and self.encode_whole([_CAPITALS]) == self.encode_whole([_CAPITALS.lower()])
+        self._direct = self._fold and all(
+            [t.id for t in self.tokenizer.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids
+            for w in (_CAPITALS.decode().lower(), "the", "encodes", "zq"))
+        self._added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode_whole(self, texts: Iterable[bytes]) -> list[bytes]:
         """The ids of each text, straight from the tokenizer."""
@@ -76,19 +90,59 @@ class Encoder:
         while at < len(texts):
             split, size = [], 0
             while at < len(texts) and size < BLOCK_BYTES:
-                split.append(texts[at].split())
+                split.append(self._folded(texts[at]).split())
                 size += len(texts[at])
                 at += 1
-            new = set().union(*split)
-            if len(self._words) > CACHED_WORDS:
-                self._words = {w: ids for w, ids in self._words.items() if w in new}
-            new.difference_update(self._words)
-            new = list(new)
-            self._words.update(zip(new, self.encode_whole(new), strict=True))
-            ids = self._words.__getitem__
+            ids = self._remembered(set().union(*split)).__getitem__
             out += [b"".join(map(ids, words)) for words in split]
         return out
 
+    def _folded(self, text: bytes) -> bytes:
+        """``text`` in lower case if that makes no difference. Added tokens are matched before any folding."""
+        if not self._fold:
+            return text
+        low = text.lower()
+        return text if any(token in low for token in self._added) else low
+
+    def _remembered(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of distinct words. Words that come back are kept longest: most never do."""
+        known = {w: ids for w in words if (ids := self._regular.get(w)) is not None}
+        words -= known.keys()
+        again = {w: ids for w in words if (ids := self._once.get(w)) is not None}
+        if len(self._regular) > CACHED_WORDS:
+            self._regular = {}
+        self._regular.update(again)
+        new = list(words - again.keys())
+        if len(self._once) > CACHED_WORDS:
+            self._once = {}
+        fresh = dict(zip(new, self._encode_words(new), strict=True))
+        self._once.update(fresh)
+        return known | again | fresh
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. Words that differ in closing punctuation only are encoded once."""
+        if not self.by_stem:
+            return self.encode_whole(words)
+        stems = [stem if (stem := w.rstrip(_PUNCTUATION)).isalpha() or not stem.isascii() and stem.decode().isalpha() else w
+                 for w in words]
+        tails = [w[len(stem):] for w, stem in zip(words, stems, strict=True)]
+        parts = {x: self._regular.get(x) or self._once.get(x) for x in {*stems, *tails}}
+        new = [x for x, ids in parts.items() if ids is None]
+        parts.update(zip(new, self._encode_stems(new), strict=True))
+        self._once.update((x, parts[x]) for x in new)
+        return [parts[stem] + parts[tail] for stem, tail in zip(stems, tails, strict=True)]
+
+    def _encode_stems(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. Plain lower-case ones need no normalising and go straight to the BPE model."""
+        if not self._direct:
+            return self.encode_whole(words)
+        merge, code = self.tokenizer.model.tokenize, self._codes
+        found = [b"".join([code[t.id] for t in merge(w.decode())]) if w.isalpha() and w.islower() else None for w in words]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(rest, self.encode_whole([words[i] for i in rest]), strict=True):
+            found[i] = ids
+        return found
+
     def joined(self, texts: list[bytes], known: dict[int, bytes]) -> list[bytes]:
         """The ids of each text, put together from its chunks; ``known`` has ids by chunk hash."""
         parts = [chunks(t) for t in texts]

@@ -83,13 +83,15 @@ PIECES_SCHEMA = ("id long, start long, length long, ids_crc32 long, doc_tokens l
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    dtype = encoder(path).dtype
     for batch in batches:
         rows = []
-        for doc, tokens, ids, pieces in zip(*(batch.column(c) for c in ("id", "tokens", "ids", "pieces")), strict=True):
-            wide = np.frombuffer(ids.as_buffer(), encoder(path).dtype).astype("<u4")
-            for p in pieces.as_py():
-                rows.append((doc.as_py(), p["start"], p["length"], zlib.crc32(wide[p["start"]:p["start"] + p["length"]]),
-                             tokens.as_py(), p["sequence_id"], p["offset"]))
+        columns = (batch.column(c).to_pylist() for c in ("id", "tokens", "pieces"))
+        for doc, tokens, pieces, ids in zip(*columns, batch.column("ids"), strict=True):
+            wide = np.frombuffer(ids.as_buffer(), dtype).astype("<u4")
+            for p in pieces:
+                start, length = p["start"], p["length"]
+                rows.append((doc, start, length, zlib.crc32(wide[start:start + length]), tokens, p["sequence_id"], p["offset"]))
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
