@@ -5,7 +5,7 @@
    class and go on as one row.
 2. Bands of registers are the keys of the candidate search. In each bucket all members are compared
    with one centre, the member that shares most buckets, so a group of n copies costs n pairs, not n².
-   A second pass compares whatever shares a bucket but is not connected yet.
+   A second pass looks at buckets whose members are not all connected yet, with an exact filter.
 3. The share of equal registers, corrected for chance collisions of the short registers, estimates the
    similarity. Clearly dissimilar pairs stop there; the others are verified on their full shingle sets.
 4. Connected components of the verified links are the groups.
@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelflow.llm.components import connected_components
@@ -96,6 +96,14 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
+def _listed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("component"), pa.array(map(len, sets), pa.int64()),
+             pa.array(sets, pa.list_(pa.int64()))], names=["id", "component", "n", "shingles"])
+
+
 def _estimated(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
@@ -143,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tested = store(_centre_pairs(live, percent), "near-dedup")
     links = _confirm(tested, classes, texts, words, percent)
     labels = connected_components(links)
-    rest = _open_pairs(live, labels, percent).join(tested, ["a", "b"], "left_anti")
+    rest = _open_pairs(live, labels, texts, words, percent).join(tested, ["a", "b"], "left_anti")
     more = _confirm(rest, classes, texts, words, percent)
     labels = connected_components(links.union(more))
 
@@ -165,18 +173,34 @@ def _centre_pairs(live: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(pairs, percent)
 
 
-def _open_pairs(live: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket and belong to different components so far."""
+def _open_pairs(live: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Possible links between documents that share a bucket with a different component.
+
+    The shingles of these documents are ordered by frequency, rarest first. In a linked pair the first common
+    shingle stands so early in both that enough others can follow (prefix and positional filter). Copies that
+    differ too much start with shingles of their own and meet nobody, however large their group is.
+    """
     labelled = store(live.join(labels, live.node == labels.node, "left")
                      .select("key", live.node, "n", F.coalesce("component", live.node).alias("component")),
                      "near-dedup")
     mixed = store(labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("key"), "near-dedup")
-    left = store(labelled.join(mixed, "key", "left_semi"), "near-dedup")
-    right = left.select("key", F.col("node").alias("y"), F.col("n").alias("n_y"), F.col("component").alias("other"))
-    pairs = left.join(right, "key").where(
-        f"component <> other and node < y and 100 * least(n, n_y) >= {percent} * greatest(n, n_y)")
-    return _distinct_pairs(pairs.select(F.col("node").alias("x"), F.col("n").alias("n_x"), "y", "n_y"), percent)
+    nodes = store(labelled.join(mixed, "key", "left_semi").groupBy(F.col("node").alias("id"))
+                  .agg(F.min("component").alias("component")), "near-dedup")
+    shingles = store(texts.join(nodes, "id").select("id", "component", "text")
+                     .mapInArrow(partial(_listed, words=words), "id long, component long, n long, shingles array<long>")
+                     .select("id", "component", "n", F.explode("shingles").alias("shingle")), "near-dedup")
+    common = store(shingles.groupBy("shingle").agg(F.count("*").alias("documents")), "near-dedup")
+    placed = shingles.join(common, "shingle").withColumn(
+        "place", F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle")))
+    prefix = store(placed.where(f"documents > 1 and 100 * (n - place + 1) >= {percent} * n")
+                   .select("shingle", F.col("id").alias("x"), F.col("n").alias("n_x"), "component", "place"), "near-dedup")
+    other = prefix.select("shingle", F.col("x").alias("y"), F.col("n_x").alias("n_y"), F.col("component").alias("other"),
+                          F.col("place").alias("place_y"))
+    pairs = prefix.join(other, "shingle").where(
+        "component <> other and x < y and "
+        f"{100 + percent} * (least(n_x - place, n_y - place_y) + 1) >= {percent} * (n_x + n_y)")
+    return _distinct_pairs(pairs, percent)
 
 
 def _distinct_pairs(pairs: DataFrame, percent: int) -> DataFrame:
