@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from fuelflow.llm.storage import store
 
 DICTIONARY_CHUNKS = 20_000      # with chunks of about 64 words, some 20 MB
-CACHED_WORDS = 400_000          # words a task remembers: this many that came back, and as many seen once
+CACHED_WORDS = 600_000          # words a task remembers, and as many older ones
 BLOCK_BYTES = 1 << 22           # text that a task encodes at once
 _CUT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CUT_BITS = np.uint64(58)       # one word in 64 ends a chunk
@@ -49,6 +49,26 @@ def chunks(text: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+class _Words(dict):
+    """Ids by word, filled on demand. Words not used for long are forgotten."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self._encode, self._older = encode, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        self[word] = ids
+        return ids
+
+    def trim(self) -> None:
+        if len(self) > CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
+
+
 class Encoder:
     """A tokenizer that encodes repeated words or chunks once.
 
@@ -63,8 +83,7 @@ class Encoder:
         top = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.dtype = np.dtype("<u2" if top < 2**16 else "<u4")
         self._codes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(top + 1)]
-        self._regular: dict[bytes, bytes] = {}
-        self._once: dict[bytes, bytes] = {}
+        self._words = _Words(self._encode_word)
         # Some tokenizers drop white space and never look across it. Their words can be encoded one by one.
         self.by_word = all(
             b"".join(self.encode_whole(p.encode().split())) == self.encode_whole([p.encode()])[0] for p in _PROBES)
@@ -86,15 +105,11 @@ class Encoder:
         """The same ids, reusing those of words seen before where the tokenizer allows it."""
         if not self.by_word:
             return self.encode_whole(texts)
-        out, at = [], 0
-        while at < len(texts):
-            split, size = [], 0
-            while at < len(texts) and size < BLOCK_BYTES:
-                split.append(self._folded(texts[at]).split())
-                size += len(texts[at])
-                at += 1
-            ids = self._remembered(set().union(*split)).__getitem__
-            out += [b"".join(map(ids, words)) for words in split]
+        ids = self._words.__getitem__
+        out = []
+        for text in texts:
+            out.append(b"".join(map(ids, self._folded(text).split())))
+            self._words.trim()
         return out
 
     def _folded(self, text: bytes) -> bytes:
@@ -104,44 +119,15 @@ class Encoder:
         low = text.lower()
         return text if any(token in low for token in self._added) else low
 
-    def _remembered(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of distinct words. Words that come back are kept longest: most never do."""
-        known = {w: ids for w in words if (ids := self._regular.get(w)) is not None}
-        words -= known.keys()
-        again = {w: ids for w in words if (ids := self._once.get(w)) is not None}
-        if len(self._regular) > CACHED_WORDS:
-            self._regular = {}
-        self._regular.update(again)
-        new = list(words - again.keys())
-        if len(self._once) > CACHED_WORDS:
-            self._once = {}
-        fresh = dict(zip(new, self._encode_words(new), strict=True))
-        self._once.update(fresh)
-        return known | again | fresh
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. Words that differ in closing punctuation only are encoded once."""
-        if not self.by_stem:
-            return self.encode_whole(words)
-        stems = [stem if (stem := w.rstrip(_PUNCTUATION)).isalpha() or not stem.isascii() and stem.decode().isalpha() else w
-                 for w in words]
-        tails = [w[len(stem):] for w, stem in zip(words, stems, strict=True)]
-        parts = {x: self._regular.get(x) or self._once.get(x) for x in {*stems, *tails}}
-        new = [x for x, ids in parts.items() if ids is None]
-        parts.update(zip(new, self._encode_stems(new), strict=True))
-        self._once.update((x, parts[x]) for x in new)
-        return [parts[stem] + parts[tail] for stem, tail in zip(stems, tails, strict=True)]
-
-    def _encode_stems(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. Plain lower-case ones need no normalising and go straight to the BPE model."""
-        if not self._direct:
-            return self.encode_whole(words)
-        merge, code = self.tokenizer.model.tokenize, self._codes
-        found = [b"".join([code[t.id] for t in merge(w.decode())]) if w.isalpha() and w.islower() else None for w in words]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(rest, self.encode_whole([words[i] for i in rest]), strict=True):
-            found[i] = ids
-        return found
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of one word. Closing punctuation is looked up apart from the rest if it is encoded apart."""
+        if self.by_stem:
+            stem = word.rstrip(_PUNCTUATION)
+            if len(stem) < len(word) and (stem.isalpha() or stem.decode().isalpha()):
+                return self._words[stem] + self._words[word[len(stem):]]
+        if self._direct and word.isalpha() and word.islower():     # needs no normalising
+            return b"".join([self._codes[t.id] for t in self.tokenizer.model.tokenize(word.decode())])
+        return self.encode_whole([word])[0]
 
     def joined(self, texts: list[bytes], known: dict[int, bytes]) -> list[bytes]:
         """The ids of each text, put together from its chunks; ``known`` has ids by chunk hash."""
