@@ -28,7 +28,7 @@ def asc_nulls_last(c: str | Column) -> Column:
 
 
 def keep_first(df: DataFrame, keys: list[str], priority: list[Column]) -> DataFrame:
-    """One row per key: the row with the smallest ``priority`` tuple (no NULL components).
+    """One row per key: the row with the smallest ``priority`` tuple (NULLs first).
 
     Rows that tie on the priority are ordered by their remaining columns, in
     column order, ascending with NULLs first, so the pick is the same on every
@@ -43,8 +43,8 @@ def keep_first(df: DataFrame, keys: list[str], priority: list[Column]) -> DataFr
 
 CYCLE_PRIORITY = ["quantity", "tonnage", "run_time"]
 SNAPSHOT_PRIORITY = ["slot_local", "loaded_at", "run_time"]
-# Columns every merge carries, so that rows of one key that tie on the priority are told apart by
-# the same values in every job, however few columns the job reads.
+# Columns every merge carries and compares next, in this order and with NULLs first, so that rows of one key
+# that tie on the priority are told apart alike in every job, however few columns the job reads.
 CYCLE_TIEBREAK = ["start_ts", "prev_quantity", "is_normal", "prev_is_normal", "duration_h", "loaded_time"]
 SNAPSHOT_TIEBREAK = ["quantity", "prev_quantity", "is_normal", "prev_is_normal", "duration_h", "last_refuel_ts",
                      "prediction", "tonnage"]
@@ -77,7 +77,7 @@ def merge_cycle_history(feed: DataFrame, history: DataFrame, columns: list[str]
     old = history.withColumn("_src", F.lit(1)).withColumn("_day", F.lit(0))
     both = new.unionByName(old.select(*new.columns))
     priority = [F.col("_src"), F.col("_day"), desc_nulls_last("quantity"),
-                desc_nulls_last("tonnage"), desc_nulls_last("run_time")]
+                desc_nulls_last("tonnage"), desc_nulls_last("run_time"), *map(F.col, CYCLE_TIEBREAK)]
     merged = keep_first(both, keys, priority)
     out = history.columns if columns is None else list(dict.fromkeys(keys + list(columns)))
     return merged.select(*out)
@@ -97,7 +97,7 @@ def merge_snapshot_history(new: DataFrame, history: DataFrame, columns: list[str
     old = history.select(*new.columns).withColumn("_src", F.lit(1))
     both = fresh.unionByName(old)
     priority = [F.col("_src"), F.col("slot_local"), F.col("loaded_at"),
-                desc_nulls_last("run_time")]
+                desc_nulls_last("run_time"), *map(F.col, SNAPSHOT_TIEBREAK)]
     merged = keep_first(both, keys, priority)
     out = new.columns if columns is None else list(dict.fromkeys(keys + list(columns)))
     return merged.select(*out)

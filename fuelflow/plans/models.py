@@ -21,7 +21,8 @@ from fuelflow.functions.scalar import wall_to_instant
 from fuelflow.learn import models as ml
 from fuelflow.learn import trainer
 from fuelflow.learn.nn import dumps, loads
-from fuelflow.learn.specs import ConvRegressorSpec, RegressorSpec, VAESpec
+from fuelflow.learn.specs import (CNN_PRESET_DENSE, CNN_PRESET_DROPOUT, CNN_PRESET_FILTERS, MLP_PRESET_DROPOUT,
+                                  MLP_PRESET_WIDTHS, ConvRegressorSpec, RegressorSpec, VAESpec)
 from fuelflow.operators import correlation, features
 from fuelflow.operators.curves import top_trials
 from fuelflow.operators.registry import champions, mae_limit, model_path
@@ -87,7 +88,7 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 59 features ranked by boosted-tree importance, in percent; also written as CSV."""
     model, _, _ = train_gbt(spark, split_training(spark, data_dir), FEATURES)
     table = importance_table(spark, ml.importances(model, FEATURES))
-    write_csv(table, f"{new_work_dir(spark, 'importance')}/importance_csv")
+    write_csv(table.coalesce(1), f"{new_work_dir(spark, 'importance')}/importance_csv")    # 59 rows, one file
     return table
 
 
@@ -281,26 +282,18 @@ def fit_mlp(spark: SparkSession, data_dir: str, widths: list[int], dropout: list
     return scored.select(*KEY, F.col(TARGET).alias("actual"), "predicted")
 
 
-# Network sizes of the registered job; the production preset is ``specs.MLP_PRESET_WIDTHS``.
-JOB_MLP_WIDTHS = [64, 32, 32, 16]
-JOB_MLP_DROPOUT = [0.3, 0.3, 0.3, 0.0]
-
-
-def fit_mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mlp_regressor(spark: SparkSession, data_dir: str, widths: list[int] = MLP_PRESET_WIDTHS,
+                      dropout: list[float] = MLP_PRESET_DROPOUT) -> DataFrame:
     """Neural regressor trained on the cluster with the asymmetric loss; predictions for the test rows."""
     schedule = trainer.Schedule(max_epochs=800, patience=70, min_delta=400.0, lr=1e-3, lr_patience=25,
-                                lr_min=5e-4, local_epochs=10)
-    return fit_mlp(spark, data_dir, JOB_MLP_WIDTHS, JOB_MLP_DROPOUT, schedule, new_work_dir(spark, "mlp"))
+                                lr_min=5e-4)
+    return fit_mlp(spark, data_dir, widths, dropout, schedule, new_work_dir(spark, "mlp"))
 
 
 # ---- convolutional regressor ---------------------------------------------------------------------
 
 GRID_ROWS, GRID_COLS = 9, 3
 GRID_FEATURES = FEATURES[:GRID_ROWS * GRID_COLS]
-# Network sizes of the registered job; the production preset is ``specs.CNN_PRESET_*``.
-JOB_CNN_FILTERS = [8, 16, 32]
-JOB_CNN_DENSE = [64, 32, 16]
-JOB_CNN_DROPOUT = [0.3, 0.3, 0.0]
 
 
 def fit_cnn(spark: SparkSession, data_dir: str, filters: list[int], dense: list[int], dropout: list[float],
@@ -325,11 +318,13 @@ def fit_cnn(spark: SparkSession, data_dir: str, filters: list[int], dense: list[
     return scored.select(*KEY, F.col(TARGET).alias("actual"), "predicted")
 
 
-def train_cnn_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_cnn_regressor(spark: SparkSession, data_dir: str, filters: list[int] = CNN_PRESET_FILTERS,
+                        dense: list[int] = CNN_PRESET_DENSE,
+                        dropout: list[float] = CNN_PRESET_DROPOUT) -> DataFrame:
     """Convolutional regressor over each row's 9 x 3 feature grid; predictions for the test rows."""
     schedule = trainer.Schedule(max_epochs=1200, patience=25, min_delta=500.0, lr=1e-3, lr_patience=25,
-                                lr_min=5e-4, local_epochs=5)
-    return fit_cnn(spark, data_dir, JOB_CNN_FILTERS, JOB_CNN_DENSE, JOB_CNN_DROPOUT, schedule,
+                                lr_min=5e-4)
+    return fit_cnn(spark, data_dir, filters, dense, dropout, schedule,
                    new_work_dir(spark, "cnn"))
 
 
@@ -341,9 +336,8 @@ SEARCH_ACTIVATIONS = ["relu", "linear"]
 SEARCH_DROPOUT = [0.1, 0.2, 0.3, 0.4, 0.5]
 SEARCH_LATER_DROPOUT = [0.3, 0.3]
 SEARCH_SEED = 20
-# Trials of the registered job; the production search runs 150 trials of 150 epochs.
-JOB_SEARCH_TRIALS = 3
-JOB_SEARCH_EPOCHS = 30
+SEARCH_TRIALS = 150
+SEARCH_EPOCHS = 150
 
 
 def search_space(trials: int, seed: int = SEARCH_SEED) -> list[dict]:
@@ -396,9 +390,10 @@ def random_search(spark: SparkSession, data_dir: str, trials: int, executions: i
     return spark.read.schema(TRIAL_SCHEMA).parquet(f"{root}/search_trials")
 
 
-def tune_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_architecture(spark: SparkSession, data_dir: str, trials: int = SEARCH_TRIALS,
+                      epochs: int = SEARCH_EPOCHS) -> DataFrame:
     """Random search over widths, activation and dropout, three runs per trial, ranked by validation MSE."""
-    runs = random_search(spark, data_dir, JOB_SEARCH_TRIALS, 3, JOB_SEARCH_EPOCHS, new_work_dir(spark, "search"))
+    runs = random_search(spark, data_dir, trials, 3, epochs, new_work_dir(spark, "search"))
     return top_trials(runs, 10)
 
 

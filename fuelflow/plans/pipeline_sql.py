@@ -7,6 +7,7 @@ compares results. Column lists come from ``fuelflow.schema``.
 
 from __future__ import annotations
 
+from fuelflow.operators.merge import CYCLE_TIEBREAK, SNAPSHOT_TIEBREAK
 from fuelflow.schema import CYCLE_HISTORY_SCHEMA, DOUBLE_MEASURES, MEASURE_COLUMNS, SNAPSHOT_SCHEMA, TRAINING_COLUMNS
 
 
@@ -19,9 +20,10 @@ def flag_code_sql(c: str) -> str:
     return f"(case when lower({c}) = 'true' then 1 when lower({c}) = 'false' then 0 end)"
 
 
-def _row_order(schema, keys: list[str]) -> str:
-    """Order by every non-key column, ascending with NULLs first: the merge's tie-break."""
-    return ", ".join(f"{f.name} asc nulls first" for f in schema.fields if f.name not in keys)
+def _row_order(schema, keys: list[str], first: list[str]) -> str:
+    """Order by the columns ``first``, then by every other non-key column, NULLs first: the merge's tie-break."""
+    rest = [f.name for f in schema.fields if f.name not in keys + first]
+    return ", ".join(f"{c} asc nulls first" for c in first + rest)
 
 
 # Instants of the fixed local times the default run uses (America/Santiago, UTC-3 on those days).
@@ -37,7 +39,7 @@ select * exclude (_src, _day) from (
 ) qualify row_number() over (
     partition by truck_id, end_ts
     order by _src, _day desc, {nan_null('quantity')} desc nulls last, {nan_null('tonnage')} desc nulls last,
-             {nan_null('run_time')} desc nulls last, {_row_order(CYCLE_HISTORY_SCHEMA, ["truck_id", "end_ts"])}) = 1
+             {nan_null('run_time')} desc nulls last, {_row_order(CYCLE_HISTORY_SCHEMA, ["truck_id", "end_ts"], CYCLE_TIEBREAK)}) = 1
 """
 
 MERGED_SNAPSHOTS_SQL = f"""
@@ -48,7 +50,7 @@ select * exclude (_src) from (
 ) qualify row_number() over (
     partition by truck_id, snapshot_ts
     order by _src, slot_local, loaded_at, {nan_null('run_time')} desc nulls last,
-             {_row_order(SNAPSHOT_SCHEMA, ["truck_id", "snapshot_ts"])}) = 1
+             {_row_order(SNAPSHOT_SCHEMA, ["truck_id", "snapshot_ts"], SNAPSHOT_TIEBREAK)}) = 1
 """
 
 _q, _h, _t = nan_null("quantity"), nan_null("duration_h"), nan_null("tonnage")

@@ -48,7 +48,7 @@ def test_gbt_importance_laws(spark, folder):
 
 
 def test_mlp_beats_the_mean(spark, folder):
-    rows = models.fit_mlp_regressor(spark, folder).collect()
+    rows = models.fit_mlp_regressor(spark, folder, [64, 32, 32, 16], [0.3, 0.3, 0.3, 0.0]).collect()
     assert rows and all(math.isfinite(r["predicted"]) for r in rows)
     assert _mae(rows) <= 0.8 * _baseline_mae(spark, folder)
 
@@ -94,14 +94,14 @@ def test_network_gradients_match_finite_differences():
 
 
 def test_cnn_beats_the_mean(spark, folder):
-    rows = models.train_cnn_regressor(spark, folder).collect()
+    rows = models.train_cnn_regressor(spark, folder, [8, 16, 32], [64, 32, 16]).collect()
     assert rows and all(math.isfinite(r["predicted"]) for r in rows)
     assert _mae(rows) <= 0.8 * _baseline_mae(spark, folder)
 
 
 def test_search_ranks_every_trial_by_validation_error(spark, folder):
-    rows = models.tune_architecture(spark, folder).orderBy("rank").collect()
-    assert [r["rank"] for r in rows] == list(range(1, models.JOB_SEARCH_TRIALS + 1))
+    rows = models.tune_architecture(spark, folder, trials=3, epochs=30).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, 4))
     assert all(r["n_runs"] == 3 for r in rows)
     values = [r["mean_val_mse"] for r in rows]
     assert values == sorted(values)

@@ -9,6 +9,7 @@ from fuelflow.plans import cycle_reports as cr
 from fuelflow.plans import holdout_reports as hr
 from fuelflow.plans import snapshot_reports as sr
 from fuelflow.plans import training_reports as tr
+from fuelflow.plans.prepare import merged_cycles, merged_snapshots
 
 REPORT_JOBS = [
     hr.error_metrics, hr.error_histogram, hr.error_direction, hr.holdout_mse, hr.asymmetric_batch_loss,
@@ -39,3 +40,10 @@ def test_cycle_retention_reads_only_the_columns_it_needs(spark):
     plan = sr.cycle_retention(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "fuel_rate_pred" not in plan and "tyre_temp" not in plan
     assert "PushedFilters: [GreaterThanOrEqual(end_ts" in plan or "GreaterThanOrEqual(end_ts" in plan
+
+
+@pytest.mark.parametrize(("merged", "columns"), [(merged_cycles, ["tonnage", "mean_trip_time"]),
+                                                 (merged_snapshots, ["prediction", "quantity"])])
+def test_merge_picks_the_same_rows_whichever_columns_are_read(spark, merged, columns):
+    whole, narrow = (merged(spark, data_dir("odd"), c).select(*columns) for c in (None, columns))
+    assert whole.exceptAll(narrow).count() == narrow.exceptAll(whole).count() == 0
