@@ -14,16 +14,16 @@ from fuelflow.llm.exact_dedup import drop_exact_duplicates
 from fuelflow.llm.near_dedup import near_duplicates
 from fuelflow.llm.packing import pack_documents
 from fuelflow.llm.personal_data import mask_personal_data
-from fuelflow.llm.quality import document_quality, fit_classifier
+from fuelflow.llm.quality import fit_classifier, keep_good
 from fuelflow.llm.queries import END_ID, fit_for_training, tokenizer_path
-from fuelflow.llm.storage import keep_rows, store
+from fuelflow.llm.storage import drop_rows, store
 from fuelflow.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, weighed with their site's record, accepts."""
     model = fit_classifier(docs, fit_for_training(read_table(spark, data_dir, "labels")))
-    return keep_rows(docs, document_quality(docs, model, F.col("source"), F.col("lang")))
+    return keep_good(docs, model, F.col("source"), F.col("lang"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 80 percent or more."""
-    return keep_rows(docs, near_duplicates(docs, words=5, percent=80))
+    return drop_rows(docs, near_duplicates(docs, words=5, percent=80))
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

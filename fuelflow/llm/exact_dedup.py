@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelflow.llm.storage import store
@@ -59,10 +59,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per distinct text, that with the smallest id, with all its columns. NULL counts as empty."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select("text_sha256", F.col("id").alias("keep_id"))
-    # The row travels packed, so that its columns cannot clash with the keys.
-    rows = docs.select(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("digest"), F.col(id_col).alias("id"),
-                       F.struct("*").alias("row"))
-    return (rows.join(store(kept, "exact-dedup"), (F.col("digest") == F.col("text_sha256")) & F.col("id").eqNullSafe(F.col("keep_id")),
-                      "left_semi")
-            .dropDuplicates(["digest", "id"]).select("row.*"))     # rows that repeat id and text
+    def key(digest: str | Column, row_id: str) -> Column:
+        return F.concat_ws(":", digest, F.col(row_id).cast("string")).alias("key")
+
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(key("text_sha256", "id"))
+    # The row travels packed, so that its columns cannot clash with the key. Rows that repeat id and text leave one,
+    # found in the partitioning and order of the join.
+    rows = docs.select(key(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256), id_col), F.struct("*").alias("row"))
+    return rows.join(store(kept, "exact-dedup"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

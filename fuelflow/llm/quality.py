@@ -10,20 +10,21 @@ estimated from the corpus itself (empirical Bayes).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fuelflow.llm.shingles import text_buffer, word_sequences
 from fuelflow.llm.storage import store
 
-SAMPLE_ROWS = 20_000        # labelled documents the classifier is fitted on, at most
+SAMPLE_ROWS = 10_000        # labelled documents the classifier is fitted on, at most
 WORD_BINS = 1 << 18
 STYLE_FEATURES = 259
+THRESHOLD = 0.5
 TELLING_Z = 6.0             # standard errors by which a word must favour bad documents to count
 MIN_PRIOR, MAX_PRIOR = 2.0, 1e6   # bounds of the priors' strength, in documents
 
@@ -106,12 +107,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 3
     return w
 
 
-def _evidence(batches: Iterator[pa.RecordBatch], model: Classifier) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        logits = [float(s @ model.style + model.words[w].sum() + model.constant)
-                  for s, w in _features(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "host", "path")), pa.array(logits, pa.float64())],
-                                         names=["id", "host", "path", "evidence"])
+def _with_evidence(docs: DataFrame, model: Classifier, text_col: str, name: str) -> DataFrame:
+    """``docs`` with the classifier's log odds of each text in a further column ``name``."""
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = [float(s @ model.style + model.words[w].sum() + model.constant)
+                      for s, w in _features(batch.column(text_col))]
+            yield batch.append_column(name, pa.array(logits, pa.float64()))
+
+    return docs.mapInArrow(judged, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def _prior_strength(sites: DataFrame, mean: float) -> float:
@@ -129,31 +133,83 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def document_quality(docs: DataFrame, model: Classifier, host: Column, path: Column, id_col: str = "doc_id",
-                     text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The probability that each document is good: one row per input row.
+def _probability(evidence: Column) -> Column:
+    return 1 / (1 + F.exp(-evidence))
 
-    Returns ``id``, ``host``, ``path``, ``text_score`` (the classifier alone), ``host_rate`` and ``path_rate`` (posterior
-    shares of good documents, leaving the document itself out), ``score`` and ``kept`` (score at or above ``threshold``).
-    NULL in ``host`` or ``path`` forms a site of its own; a NULL text is judged as empty.
-    """
-    given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(host.cast("string"), F.lit("")).alias("host"),
-                        F.coalesce(path.cast("string"), F.lit("")).alias("path"), F.col(text_col).alias("text"))
-    rows = store(given.mapInArrow(partial(_evidence, model=model), "id long, host string, path string, evidence double")
-                 .withColumn("p", 1 / (1 + F.exp(-F.col("evidence")))), "quality")
+
+class SiteRecords(NamedTuple):
+    """What the corpus says about its sites."""
+
+    sites: DataFrame      # host, path, n, total, host_n, host_total: documents and their summed probabilities
+    mean: float           # share of good documents in the corpus
+    of_host: float        # strength of the priors of hosts and of paths, in documents
+    of_path: float
+
+    def rates(self, site: str, p: Column) -> tuple[Column, Column]:
+        """Posterior shares of good documents of a document's host and path, without the document itself."""
+        n, total, host_n, host_total = (F.col(f"{site}.{c}") for c in ("n", "total", "host_n", "host_total"))
+        host = (host_total - p + self.of_host * self.mean) / (host_n - 1 + self.of_host)
+        return host, (total - p + self.of_path * host) / (n - 1 + self.of_path)
+
+    def score(self, evidence: Column, path_rate: Column) -> Column:
+        return _probability(evidence + _logit(path_rate) - _logit(F.lit(self.mean)))
+
+
+def _site(column: Column) -> Column:
+    return F.coalesce(column.cast("string"), F.lit(""))
+
+
+def _records(rows: DataFrame) -> SiteRecords:
+    """The records of all sites, from ``host``, ``path`` and ``p`` of every document."""
     sums = [F.count("*").alias("n"), F.sum("p").alias("total"), F.sum(F.col("p") * F.col("p")).alias("squares")]
     paths = store(rows.groupBy("host", "path").agg(*sums), "quality")
     hosts = store(paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares"))), "quality")
     n, total = hosts.agg(F.sum("n"), F.sum("total")).first()
     mean = min(1 - 1e-6, max(1e-6, total / n)) if n else 0.5
-    of_host, of_path = _prior_strength(hosts, mean), _prior_strength(paths, mean)
+    sites = store(paths.drop("squares").join(
+        hosts.select("host", F.col("n").alias("host_n"), F.col("total").alias("host_total")), "host"), "quality")
+    return SiteRecords(sites, mean, _prior_strength(hosts, mean), _prior_strength(paths, mean))
 
-    sites = store(paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("total").alias("host_total")), "host"),
-                  "quality").drop("squares")
-    p, host_rate = F.col("p"), F.col("host_rate")
+
+def document_quality(docs: DataFrame, model: Classifier, host: Column, path: Column, id_col: str = "doc_id",
+                     text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The probability that each document is good: one row per input row.
+
+    Returns ``id``, ``host``, ``path``, ``text_score`` (the classifier alone), ``host_rate`` and ``path_rate`` (posterior
+    shares of good documents, leaving the document itself out), ``score`` and ``kept`` (score at or above ``threshold``).
+    NULL in ``host`` or ``path`` forms a site of its own; a NULL text is judged as empty.
+    """
+    given = docs.select(F.col(id_col).cast("long").alias("id"), _site(host).alias("host"), _site(path).alias("path"),
+                        F.col(text_col).alias("text"))
+    rows = store(_with_evidence(given, model, "text", "evidence").drop("text")
+                 .withColumn("p", _probability(F.col("evidence"))), "quality")
+    records = _records(rows)
+    sites = records.sites.select("host", "path", F.struct("*").alias("site"))
+    host_rate, path_rate = records.rates("site", F.col("p"))
     return (rows.join(sites, ["host", "path"])
-            .withColumn("host_rate", (F.col("host_total") - p + of_host * mean) / (F.col("host_n") - 1 + of_host))
-            .withColumn("path_rate", (F.col("total") - p + of_path * host_rate) / (F.col("n") - 1 + of_path))
-            .withColumn("score", 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("path_rate")) - _logit(F.lit(mean))))))
+            .withColumns({"host_rate": host_rate, "path_rate": path_rate})
+            .withColumn("score", records.score(F.col("evidence"), F.col("path_rate")))
             .select("id", "host", "path", F.col("p").alias("text_score"), "host_rate", "path_rate", "score",
                     (F.col("score") >= threshold).alias("kept")))
+
+
+def keep_good(docs: DataFrame, model: Classifier, host: Column, path: Column, text_col: str = "text",
+              threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that :func:`document_quality` keeps, with all their columns.
+
+    Texts are judged where they are read: once for the records of the sites and once to decide. Only the records
+    travel, not the texts.
+    """
+    def unused(name: str) -> str:
+        return name if name not in docs.columns else unused(f"_{name}")
+
+    evidence, site = unused("evidence"), unused("site")
+    narrow = docs.select(_site(host).alias("host"), _site(path).alias("path"), F.col(text_col).alias("text"))
+    records = _records(_with_evidence(narrow, model, "text", "evidence")
+                       .select("host", "path", _probability(F.col("evidence")).alias("p")))
+    sites = records.sites.select(F.struct("*").alias(site))
+    rows = _with_evidence(docs, model, text_col, evidence)
+    odds = F.col(evidence)
+    path_rate = records.rates(site, _probability(odds))[1]
+    return (rows.join(sites, (_site(host) == F.col(f"{site}.host")) & (_site(path) == F.col(f"{site}.path")))
+            .where(records.score(odds, path_rate) >= threshold).select(*(F.col(f"`{c}`") for c in docs.columns)))

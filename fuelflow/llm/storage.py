@@ -7,7 +7,7 @@ and do not depend on any executor staying alive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelflow.session import new_work_dir
@@ -21,15 +21,11 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id has a row with ``kept`` in ``verdicts`` (columns ``id`` and ``kept``).
+def drop_rows(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose id ``verdicts`` (columns ``id`` and ``kept``) has, but never with ``kept``.
 
-    All columns pass unchanged. Rows that share an id stay or go together, and so do all rows without one.
+    All columns pass unchanged. Rows that share an id stay or go together; rows without an id stay. The join is with
+    the ids that go, since a filter drops fewer rows than it keeps.
     """
-    def keyed(column: str) -> list[Column]:
-        return [F.col(column).isNull().alias("missing"), F.coalesce(F.col(column), F.lit(0)).alias("key")]
-
-    kept = store(verdicts.where("kept").select(*keyed("id")).distinct(), "kept")
-    # The row travels packed, so that its columns cannot clash with the keys.
-    return (docs.select(*keyed(id_col), F.struct("*").alias("row"))
-            .join(kept, ["missing", "key"], "left_semi").select("row.*"))
+    gone = store(verdicts.groupBy("id").agg(F.max("kept").alias("kept")).where("not kept").select("id"), "dropped")
+    return docs.join(gone, docs[id_col] == gone["id"], "left_anti")

@@ -13,7 +13,7 @@ from fuelflow.llm.components import connected_components
 from fuelflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from fuelflow.llm.near_dedup import near_duplicates, registers_of
 from fuelflow.llm.shingles import shingle_sets
-from fuelflow.llm.storage import keep_rows
+from fuelflow.llm.storage import drop_rows
 from fuelflow.llm.vector_join import similar_vectors
 
 DOCS = "doc_id long, text string, kept string, row int"      # the last two clash with names used inside
@@ -94,7 +94,7 @@ def test_dropping_duplicates_keeps_whole_rows(spark):
     docs = spark.createDataFrame([(5, "a", "y", 1), (9, "a", "z", 2), (5, "a", "y", 1), (None, "b", None, None)], DOCS)
     assert sorted(map(tuple, drop_exact_duplicates(docs).collect()), key=str) == [(5, "a", "y", 1), (None, "b", None, None)]
     verdicts = spark.createDataFrame([(5, True), (9, False), (None, True)], "id long, kept boolean")
-    assert keep_rows(docs, verdicts).count() == 3
+    assert drop_rows(docs, verdicts).count() == 3
 
 
 def test_empty_tables(spark):

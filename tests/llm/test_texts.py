@@ -20,7 +20,7 @@ from fuelflow.llm.encoding import Encoder, chunks, decode_documents, encode_docu
 from fuelflow.llm.license_scan import scan_licenses
 from fuelflow.llm.packing import pack_documents, plan_packs
 from fuelflow.llm.personal_data import find_spans, in_order, mask_personal_data, personal_data, plain_spans
-from fuelflow.llm.quality import document_quality, fit_classifier
+from fuelflow.llm.quality import document_quality, fit_classifier, keep_good
 from fuelflow.llm.url_trust import Rule, judge_urls
 
 TEXTS = [None, "", "   ", "Hello, World! it's 12 o'clock", "naïve café\n\n\tx  y", "<|endoftext|> a<|endoftext|>b", "\x1c \x85 \xa0 z",
@@ -172,6 +172,9 @@ def test_site_record_sways_uncertain_documents(spark):
     labels = spark.createDataFrame([(i, bool(i % 2)) for i in range(400)], "doc_id long, good boolean")
     got = {r.id: r for r in document_quality(docs, fit_classifier(docs, labels), F.col("host"), F.col("p")).collect()}
     assert len(got) == 403 and got[900].score > got[901].score and got[900].text_score == got[901].text_score
+    clashing = docs.withColumn("site", F.lit(1)).withColumn("evidence", F.lit(2))
+    kept = keep_good(clashing, fit_classifier(docs, labels), F.col("host"), F.col("p"))
+    assert kept.columns == clashing.columns and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
     nothing = fit_classifier(docs, labels.where("good"))
     assert document_quality(docs.limit(0), nothing, F.col("host"), F.col("p")).count() == 0
 
