@@ -283,10 +283,13 @@ def fit_mlp(spark: SparkSession, data_dir: str, widths: list[int], dropout: list
 
 
 def fit_mlp_regressor(spark: SparkSession, data_dir: str, widths: list[int] = MLP_PRESET_WIDTHS,
-                      dropout: list[float] = MLP_PRESET_DROPOUT) -> DataFrame:
-    """Neural regressor trained on the cluster with the asymmetric loss; predictions for the test rows."""
+                      dropout: list[float] = MLP_PRESET_DROPOUT, local_epochs: int = 1) -> DataFrame:
+    """Neural regressor trained on the cluster with the asymmetric loss; predictions for the test rows.
+
+    Replicas are averaged and validated every ``local_epochs`` epochs.
+    """
     schedule = trainer.Schedule(max_epochs=800, patience=70, min_delta=400.0, lr=1e-3, lr_patience=25,
-                                lr_min=5e-4)
+                                lr_min=5e-4, local_epochs=local_epochs)
     return fit_mlp(spark, data_dir, widths, dropout, schedule, new_work_dir(spark, "mlp"))
 
 
@@ -320,10 +323,13 @@ def fit_cnn(spark: SparkSession, data_dir: str, filters: list[int], dense: list[
 
 def train_cnn_regressor(spark: SparkSession, data_dir: str, filters: list[int] = CNN_PRESET_FILTERS,
                         dense: list[int] = CNN_PRESET_DENSE,
-                        dropout: list[float] = CNN_PRESET_DROPOUT) -> DataFrame:
-    """Convolutional regressor over each row's 9 x 3 feature grid; predictions for the test rows."""
+                        dropout: list[float] = CNN_PRESET_DROPOUT, local_epochs: int = 1) -> DataFrame:
+    """Convolutional regressor over each row's 9 x 3 feature grid; predictions for the test rows.
+
+    Replicas are averaged and validated every ``local_epochs`` epochs.
+    """
     schedule = trainer.Schedule(max_epochs=1200, patience=25, min_delta=500.0, lr=1e-3, lr_patience=25,
-                                lr_min=5e-4)
+                                lr_min=5e-4, local_epochs=local_epochs)
     return fit_cnn(spark, data_dir, filters, dense, dropout, schedule,
                    new_work_dir(spark, "cnn"))
 

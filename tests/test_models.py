@@ -48,7 +48,7 @@ def test_gbt_importance_laws(spark, folder):
 
 
 def test_mlp_beats_the_mean(spark, folder):
-    rows = models.fit_mlp_regressor(spark, folder, [64, 32, 32, 16], [0.3, 0.3, 0.3, 0.0]).collect()
+    rows = models.fit_mlp_regressor(spark, folder, [64, 32, 32, 16], [0.3, 0.3, 0.3, 0.0], local_epochs=10).collect()
     assert rows and all(math.isfinite(r["predicted"]) for r in rows)
     assert _mae(rows) <= 0.8 * _baseline_mae(spark, folder)
 
@@ -94,7 +94,7 @@ def test_network_gradients_match_finite_differences():
 
 
 def test_cnn_beats_the_mean(spark, folder):
-    rows = models.train_cnn_regressor(spark, folder, [8, 16, 32], [64, 32, 16]).collect()
+    rows = models.train_cnn_regressor(spark, folder, [8, 16, 32], [64, 32, 16], local_epochs=5).collect()
     assert rows and all(math.isfinite(r["predicted"]) for r in rows)
     assert _mae(rows) <= 0.8 * _baseline_mae(spark, folder)
 
