@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["trucks", "cycle_feed", "cycle_history", "snapshots", "snapshot_history", "holdout_scores",
-          "epoch_log", "search_trials", "model_registry"]
+          "epoch_log", "search_trials", "model_registry", "holdout_features", "stored_scalers", "stored_layers"]
 
 
 def data_root() -> str:
