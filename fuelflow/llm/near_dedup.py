@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelflow.llm.components import connected_components
-from fuelflow.llm.shingles import mix, shingle_sets
+from fuelflow.llm.shingles import mix, shingle_sets, small_batches
 from fuelflow.llm.storage import store
 
 BANDS = 40
@@ -70,7 +70,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                         ("registers", pa.binary()), ("bands", pa.list_(pa.int64()))])
     weights = mix(np.arange(1, BAND_REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
     salts = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, digests, registers, bands = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), words):
             sizes.append(len(shingles))
@@ -91,13 +91,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
 def _listed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("component"), pa.array(map(len, sets), pa.int64()),

@@ -18,6 +18,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fuelflow.llm.shingles import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]    # start and end (exclusive) in code points, kind
 
@@ -226,7 +228,7 @@ REPORT_SCHEMA = f"id long, {_COUNTS}, plain_sha256 string, spans string"
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         columns: list[list] = [[] for _ in range(len(KINDS) + 2)]
         for text in batch.column("text"):
             plain, spans = find_spans(text.as_py() or "")
@@ -251,7 +253,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def _mask(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, text_col):
         at = batch.schema.get_field_index(text_col)
         texts = [t if t is None else masked(t, find_spans(t)[1]) for t in (x.as_py() for x in batch.column(at))]
         yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))

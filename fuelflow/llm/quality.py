@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fuelflow.llm.shingles import text_buffer, word_sequences
+from fuelflow.llm.shingles import small_batches, text_buffer, word_sequences
 from fuelflow.llm.storage import store
 
 SAMPLE_ROWS = 10_000        # labelled documents the classifier is fitted on, at most
@@ -110,7 +110,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 3
 def _with_evidence(docs: DataFrame, model: Classifier, text_col: str, name: str) -> DataFrame:
     """``docs`` with the classifier's log odds of each text in a further column ``name``."""
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             logits = [float(s @ model.style + model.words[w].sum() + model.constant)
                       for s, w in _features(batch.column(text_col))]
             yield batch.append_column(name, pa.array(logits, pa.float64()))

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20   # texts are hashed in blocks of about this size, to stay in the CPU's caches
+BLOCK_BYTES = 1 << 18   # texts are hashed in blocks of about this size, to stay in the CPU's caches
+BATCH_BYTES = 1 << 22   # text in the batches that tasks work on and hand back
 _PAGE = 4096
 
 _rng = np.random.default_rng(20_011)
@@ -41,6 +42,19 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``BATCH_BYTES`` of text, or one longer text.
+
+    Spark fills a batch by rows. Cut up, its results need not all wait in a worker's memory.
+    """
+    for batch in batches:
+        offsets, i = text_buffer(batch.column(text_col))[1], 0
+        while i < batch.num_rows:
+            j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BATCH_BYTES, side="right")) - 1)
+            yield batch.slice(i, j - i)
+            i = j
+
+
 def _word_hashes(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the texts between ``borders``, and the number of words of each text."""
     inside = _WORD_BYTE[raw]

@@ -10,11 +10,13 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fuelflow.llm import shingles
 from fuelflow.llm.chat import canonical_turns
 from fuelflow.llm.encoding import Encoder, chunks, decode_documents, encode_documents, encoding_digests
 from fuelflow.llm.license_scan import scan_licenses
@@ -201,3 +203,14 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert result.columns == docs.columns and 0 < result.count() <= docs.count()
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() > 50
+
+
+def test_small_batches_keep_rows_and_order(monkeypatch):
+    monkeypatch.setattr(shingles, "BATCH_BYTES", 10)
+    texts = ["abc", None, "", "é" * 30, "defg", "hijk", "lm", "nop", ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(9)), pa.array(texts)], names=["id", "text"])
+    parts = list(shingles.small_batches(iter([batch.slice(0, 0), batch.slice(1), batch])))
+    assert [t for p in parts for t in p.column("text").to_pylist()] == texts[1:] + texts
+    assert all(p.num_rows == 1 or sum(len((t or "").encode()) for t in p.column("text").to_pylist()) <= 10 for p in parts)
+    sets = [s.tolist() for p in parts for s in shingles.shingle_sets(p.column("text"), 1)]
+    assert sets == [s.tolist() for c in (batch.slice(1), batch) for s in shingles.shingle_sets(c.column("text"), 1)]
