@@ -139,7 +139,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _, _ = train_gbt(spark, split, FEATURES)
     scores = ml.importances(model, FEATURES)
     table = importance_table(spark, scores)
-    write_csv(table, f"{new_work_dir(spark, 'selection')}/importance_csv")
+    write_csv(table.coalesce(1), f"{new_work_dir(spark, 'selection')}/importance_csv")
     ordered = [f for f, _ in sorted(scores, key=lambda x: -x[1])]
     values = correlation.correlation_values(cycle_training(spark, data_dir), ordered)
     pruned = {f: (kept, by) for f, _, kept, by in correlation.greedy_prune(ordered, values, 0.5)}

@@ -101,31 +101,42 @@ TRAINING_SOURCE_COLUMNS = list(dict.fromkeys(TRAINING_COLUMNS + PLAUSIBILITY_COL
 SNAPSHOT_SOURCE_COLUMNS = list(dict.fromkeys(TRAINING_SOURCE_COLUMNS + ["slot_local", "loaded_at"]))
 
 
-def cycle_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_training(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The cycle training table, materialised in the shared checkpoint folder.
 
+    With ``columns``, only these and the keys are returned, and nothing is written.
+
     Cutting the lineage here keeps every consumer's plan small: the 60 derived
     columns otherwise make the optimizer's constraint inference explode as soon
     as a join is stacked on top.
     """
-    return cut_lineage(prepare_cycle_training(merged_cycles(spark, data_dir, TRAINING_SOURCE_COLUMNS)))
+    rows = prepare_cycle_training(merged_cycles(spark, data_dir, TRAINING_SOURCE_COLUMNS))
+    return cut_lineage(rows) if columns is None else rows.select("truck_id", "end_ts", *columns)
 
 
-def snapshot_training(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
-    """The snapshot training table, materialised in the shared checkpoint folder."""
+def snapshot_training(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig(),
+                      columns: list[str] | None = None) -> DataFrame:
+    """The snapshot training table, like :func:`cycle_training`."""
     labelled = labelled_snapshots(spark, data_dir, config, SNAPSHOT_SOURCE_COLUMNS)
-    return cut_lineage(prepare_snapshot_training(labelled))
+    rows = prepare_snapshot_training(labelled)
+    return cut_lineage(rows) if columns is None else rows.select("truck_id", "snapshot_ts", *columns)
 
 
-def build_training_table(cycle_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
+def build_training_table(cycle_rows: DataFrame, snapshot_rows: DataFrame,
+                         columns: list[str] = TRAINING_COLUMNS) -> DataFrame:
     """Union of both training tables, keyed by (origin, truck_id, ts)."""
     a = cycle_rows.select(F.lit("cycle").alias("origin"), "truck_id", F.col("end_ts").alias("ts"),
-                          *TRAINING_COLUMNS)
+                          *columns)
     b = snapshot_rows.select(F.lit("snapshot").alias("origin"), "truck_id",
-                             F.col("snapshot_ts").alias("ts"), *TRAINING_COLUMNS)
+                             F.col("snapshot_ts").alias("ts"), *columns)
     return a.unionByName(b)
 
 
 def training_table(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The full training table of a data folder."""
     return build_training_table(cycle_training(spark, data_dir), snapshot_training(spark, data_dir, config))
+
+
+def training_keys(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """The keys of the full training table; no training row is written."""
+    return build_training_table(cycle_training(spark, data_dir, []), snapshot_training(spark, data_dir, config, []), [])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fuelflow.operators import correlation, features
 from fuelflow.plans.pipeline_sql import CYCLE_TRAINING_SQL, SNAPSHOT_TRAINING_SQL, TRAINING_TABLE_SQL
-from fuelflow.plans.prepare import cycle_training, snapshot_training, training_table
+from fuelflow.plans.prepare import cycle_training, snapshot_training, training_keys
 from fuelflow.schema import FEATURES, TRAINING_COLUMNS
+from fuelflow.session import cut_lineage
 
 HOLDOUT_SEED = 20
 TEST_SHARE = 0.2
@@ -20,8 +21,8 @@ TEST_SHARE = 0.2
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, width and largest target of the cycle and snapshot training tables."""
-    return features.table_summary({"cycle": cycle_training(spark, data_dir),
-                                   "snapshot": snapshot_training(spark, data_dir)})
+    return features.table_summary({"cycle": cycle_training(spark, data_dir, ["quantity"]),
+                                   "snapshot": snapshot_training(spark, data_dir, columns=["quantity"])})
 
 
 TABLE_SUMMARY_SQL = f"""
@@ -34,7 +35,7 @@ select 'snapshot', count(*)::bigint, 60, max(quantity) from ({SNAPSHOT_TRAINING_
 
 def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of the target over the cycle training rows."""
-    return features.target_histogram(cycle_training(spark, data_dir), 20)
+    return features.target_histogram(cut_lineage(cycle_training(spark, data_dir, ["quantity"])), 20)
 
 
 TARGET_HISTOGRAM_SQL = f"""
@@ -146,7 +147,7 @@ def split_key(df: DataFrame) -> list:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test for every training-table row, about one fifth test, by a hash of the row key."""
-    table = training_table(spark, data_dir)
+    table = training_keys(spark, data_dir)
     split = features.holdout_split(table, split_key(table), TEST_SHARE, HOLDOUT_SEED)
     return split.select("origin", "truck_id", "ts", "split")
 
@@ -161,7 +162,7 @@ from ({TRAINING_TABLE_SQL})
 
 def validation_tail_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fifth of the training rows in time order, held out for validation."""
-    table = training_table(spark, data_dir).select("origin", "truck_id", "ts")
+    table = training_keys(spark, data_dir)
     order = [F.col("ts").asc(), F.col("origin").asc(), F.col("truck_id").asc()]
     return features.validation_tail_split(table, order, 0.8).select("origin", "truck_id", "ts", "part")
 
