@@ -162,7 +162,7 @@ from ({TRAINING_TABLE_SQL})
 
 def validation_tail_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fifth of the training rows in time order, held out for validation."""
-    table = training_keys(spark, data_dir)
+    table = cut_lineage(training_keys(spark, data_dir))     # ordering reads the keys more than once
     order = [F.col("ts").asc(), F.col("origin").asc(), F.col("truck_id").asc()]
     return features.validation_tail_split(table, order, 0.8).select("origin", "truck_id", "ts", "part")
 
