@@ -1,8 +1,10 @@
 """URL verdicts from rules and from trust that spreads over the link graph.
 
-Rules decide the pages they fit. All other pages follow their host: personalised PageRank carries trust from
-hosts with allowed pages along links, and distrust from hosts with blocked pages against them, because a site
-answers for what it links to. Both are shares between 0 and 1, so thresholds mean the same at any graph size.
+Rules decide the pages they fit. All other pages follow their host, judged by personalised PageRank: a walk starts
+at a page of the host, ends at a page that a rule decides, and otherwise goes on with a fixed chance. Distrust is
+the share of walks along links that end at a blocked page, because a site answers for what it links to. Trust is
+the share of walks against the links that end at an allowed page. A host without links keeps the shares of its own
+pages, and how many others link to the same host does not matter, so thresholds mean the same in any graph.
 """
 
 from __future__ import annotations
@@ -78,7 +80,8 @@ def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """Trust and distrust of every host: ``host``, ``trust``, ``distrust``.
 
     ``hosts`` has ``host``, ``trust_seed`` and ``distrust_seed``; ``links`` has ``host``, ``to`` and ``pages``, the
-    number of pages with such a link. Linked hosts without pages of their own take part with seeds of 0.
+    number of pages with such a link. The seeds are the shares of the host's pages that rules allow and block; only the
+    rest of its pages takes over the scores of linked hosts. Linked hosts without pages take part with seeds of 0.
     """
     links = store(links, "url-trust")
     given = store(links.groupBy("host").agg(F.sum("pages").alias("given")), "url-trust")
@@ -89,21 +92,20 @@ def spread_trust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     seeds = store(hosts.unionByName(links.select(F.col("to").alias("host")).distinct().join(hosts, "host", "left_anti"),
                                     allowMissingColumns=True).na.fill(0.0), "url-trust")
     scores = seeds.withColumnsRenamed({"trust_seed": "trust", "distrust_seed": "distrust"})
-    if edges.isEmpty():
-        return scores
+    passed_on = DAMPING * (1 - F.col("trust_seed") - F.col("distrust_seed"))
     for _ in range(MAX_ROUNDS):
         old = scores.select("host", "trust", "distrust")
-        received = (edges.join(old, "host").select(F.col("to").alias("host"), (F.col("trust") * F.col("forward")).alias("up"),
+        received = (edges.join(old, "host").select(F.col("to").alias("host"), (F.col("trust") * F.col("back")).alias("up"),
                                                    F.lit(0.0).alias("down"))
                     .union(edges.join(old.withColumnRenamed("host", "to"), "to")
-                           .select("host", F.lit(0.0), F.col("distrust") * F.col("back")))
+                           .select("host", F.lit(0.0), F.col("distrust") * F.col("forward")))
                     .groupBy("host").agg(F.sum("up").alias("up"), F.sum("down").alias("down")))
         scores = store(seeds.join(received, "host", "left").join(old, "host").select(
-            "host", *(((1 - DAMPING) * F.col(f"{kind}_seed") + DAMPING * F.coalesce(flow, F.lit(0.0))).alias(f"new_{kind}")
+            "host", *((F.col(f"{kind}_seed") + passed_on * F.coalesce(flow, F.lit(0.0))).alias(f"new_{kind}")
                       for kind, flow in (("trust", "up"), ("distrust", "down"))), "trust", "distrust"), "url-trust")
         moved = scores.agg(F.max(F.greatest(F.abs(F.col("new_trust") - F.col("trust")),
                                             F.abs(F.col("new_distrust") - F.col("distrust"))))).first()[0]
         scores = scores.select("host", F.col("new_trust").alias("trust"), F.col("new_distrust").alias("distrust"))
-        if moved < TOLERANCE:
+        if moved is None or moved < TOLERANCE:      # None: there are no hosts
             break
     return scores

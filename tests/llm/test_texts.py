@@ -150,12 +150,25 @@ def test_url_rules_and_trust(spark):
     got = {r.id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
     assert [(r.host, r.path, r.rule, r.verdict) for _, r in sorted(got.items())] == [
         ("a.com", "/x", "com/", "allow"), ("www.bad.com", "/", "bad.com/", "block"), ("", "", None, "allow"), ("", "", None, "allow"),
-        ("notbad.com", "/", "com/", "allow"), ("com", "", None, "allow"), ("lure.org", "/a", None, "allow"),
+        ("notbad.com", "/", "com/", "allow"), ("com", "", None, "allow"), ("lure.org", "/a", None, "block"),
         ("friend.org", "/", None, "allow"), ("x.net", "/es/1", "x.net/es/", "block")]
     assert got[8].trust > 0.1 and got[7].distrust > 0.1 and got[8].distrust == got[7].trust == 0
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules).count() == 0
 
 
+def test_links_elsewhere_change_no_verdict(spark):
+    rules = [Rule("allow", "good.org", "/"), Rule("block", "bad.org", "/"), Rule("block", "net", "/es/")]
+    rows = [(i, f"http://x.net/{'es' if i < 8 else 'en'}/{i}", "") for i in range(10)] + [
+        (10, "http://bad.org/", ""), (11, "http://good.org/", ""), (12, "http://plain.org/", "")]
+    link = [(20, "http://one.org/", '<a href="http://two.org/">')]
+    lures = [(30 + i, f"http://lure{i}.org/", '<a href="http://bad.org/">') for i in range(5)]
+    found = [{r.id: r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+             for pages in (rows, rows + link, rows + link + lures)]
+    assert found[0] == {i: "block" if i < 11 else "allow" for i in range(13)}
+    assert found[1] == found[0] | {20: "allow"}
+    assert found[2] == found[1] | {30 + i: "block" for i in range(5)}
+
+
 def test_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
