@@ -142,6 +142,32 @@ def test_licenses(spark):
         8: (60_002, 1, 60_000, 60_000, "mit", "mit")}
 
 
+def test_notices_in_their_usual_line_breaks(spark):
+    texts = {
+        "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+                          "documentation files (the \"Software\"), to deal\nin the Software without restriction",
+        "bsd-notice": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided "
+                      "that the following conditions\n * are met:",
+        "mpl-notice": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL",
+        "apache-notice,apache": "Licensed under the Apache License, Version 2.0\n(the \"License\")"}
+    texts |= {f"{labels},": f"{'some words before ' * n}\n{text}\n{'and after ' * n}" for n, (labels, text) in enumerate(texts.items(), 9)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.id: set(r.labels.split(",")) for r in scan_licenses(docs).collect()} == {i: set(i.strip(",").split(",")) for i in texts}
+
+
+def test_notices_need_the_name_of_their_licence(spark):
+    texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+             "Released under the GPL license": "", "Released under the Apache License": "apache",
+             "Licensed under the license version 2.0": "",
+             "This work is licensed under the GNU Free Documentation License version 3": "",
+             "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0": "",
+             "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+             "accompanying documentation covered by this license": "",
+             " some other words ".join("it was released under the institute MIT".split()): ""}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    assert {r.id: r.labels for r in scan_licenses(docs).collect()} == texts
+
+
 def test_url_rules_and_trust(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "bad.com", "/"), Rule("block", "x.net", "/es/")]
     rows = [(1, "http://A.Com/x?q#f", '<a href="http://friend.org/">'), (2, "https://www.bad.com/", None), (3, "no scheme", None),
