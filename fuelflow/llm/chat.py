@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from fuelflow.llm.storage import store
+from fuelflow.operators.windows import chunked_row_number
 
 ROLES = ("system", "user", "assistant")
 CHUNK_TURNS = 512
@@ -56,15 +58,23 @@ def _observed(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, tex
         F.coalesce(spoken, _role_of(F.col(role_col).cast("string"))).alias("marker"), shape.cast("int").alias("shape"))
 
 
+def _in_chunks(observed: DataFrame) -> DataFrame:
+    """``observed`` with the ``place`` of every row in its conversation and its ``chunk`` of up to ``CHUNK_TURNS`` rows."""
+    # The start of a text and a hash order texts without sending whole ones around; the row number parts equal rows.
+    order = [F.col("turn").asc_nulls_first(), F.substring("text", 1, 100).asc(), F.xxhash64("text", "marker").asc(), F.col("row").asc()]
+    placed = chunked_row_number(observed.withColumn("row", F.monotonically_increasing_id()), ["conv"], order, "place")
+    return placed.drop("row").withColumn("chunk", F.floor((F.col("place") - 1) / CHUNK_TURNS))
+
+
 def _model(seen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log probabilities: of the first role, of the next role given the last, of the shape given the role."""
     known = seen.where("marker is not null")
     shapes = np.ones((len(ROLES), _SHAPES))
     for role, shape, n in known.groupBy("marker", "shape").count().collect():      # at most 3 x 8 rows
         shapes[role, shape] += n
-    following = known.select("conv", (F.col("turn") + 1).alias("turn"), F.col("marker").alias("last"))
-    steps = (known.select("conv", "turn", "marker").dropDuplicates(["conv", "turn"])
-             .join(following.dropDuplicates(["conv", "turn"]), ["conv", "turn"], "left")
+    following = known.select(F.col("conv").alias("same"), (F.col("place") + 1).alias("next"), F.col("marker").alias("last"))
+    steps = (known.select("conv", "place", "marker")
+             .join(following, F.col("conv").eqNullSafe(F.col("same")) & (F.col("place") == F.col("next")), "left")
              .groupBy("last", "marker").count().collect())                          # at most 4 x 3 rows
     first, then = np.ones(len(ROLES)), np.ones((len(ROLES), len(ROLES)))
     for last, role, n in steps:
@@ -122,14 +132,14 @@ def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tup
         yield key, list(run)
 
 
-def _chunk_tables(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _chunk_tables(batches: Iterator[pa.RecordBatch], model: Model, conv_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     for (conv, chunk), run in _grouped(batches, ["conv", "chunk"]):
         table = _tables(model, [(r["marker"], r["shape"]) for r in run])
-        yield pa.RecordBatch.from_arrays([pa.array([conv]), pa.array([chunk]), pa.array([table.ravel().tolist()])],
+        yield pa.RecordBatch.from_arrays([pa.array([conv], conv_type), pa.array([chunk]), pa.array([table.ravel().tolist()])],
                                          names=["conv", "chunk", "table"])
 
 
-def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chained(batches: Iterator[pa.RecordBatch], conv_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """The role before and at the end of each chunk, from the chunks' tables in order."""
     for (conv,), run in _grouped(batches, ["conv"]):
         scores, back = None, []
@@ -146,7 +156,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends.append(int(best[ends[-1]]))
         ends.reverse()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([conv] * len(run)), pa.array([r["chunk"] for r in run]), pa.array([START, *ends[:-1]]), pa.array(ends)],
+            [pa.array([conv] * len(run), conv_type), pa.array([r["chunk"] for r in run]), pa.array([START, *ends[:-1]]), pa.array(ends)],
             names=["conv", "chunk", "before", "end"])
 
 
@@ -176,23 +186,25 @@ def canonical_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
     Returns ``conv``, ``turn``, ``given`` (the role as it came), ``role`` and ``rendered`` (``<|role|>``, the text without its
     speaker marker, ``<|end|>``). The rendered turns of a conversation, in order, are its transcript.
 
-    A NULL text is empty. Turns without a number come first; turns that share one are ordered by their text. Turns
-    without a conversation are judged as one conversation.
+    A NULL text is empty. Turns without a number come first; turns that share one are ordered by the start of their
+    text. Turns without a conversation are judged as one conversation.
     """
-    seen = store(_observed(turns, conv_col, turn_col, role_col, text_col)
-                 .withColumn("chunk", F.floor(F.coalesce("turn", F.lit(0)) / CHUNK_TURNS)), "chat")
+    seen = store(_in_chunks(_observed(turns, conv_col, turn_col, role_col, text_col)), "chat")
     model = _model(seen)
-    order = ["conv", "chunk", "turn", "text"]
+    order = ["conv", "chunk", "place"]
     conv_type = seen.schema["conv"].dataType.simpleString()
+    arrow_type = to_arrow_type(seen.schema["conv"].dataType)
 
     # Only conversations of several chunks need their chunks chained.
-    long = seen.groupBy("conv").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low < high")
-    tables = (seen.join(store(long, "chat"), "conv", "left_semi").drop("given").repartition("conv", "chunk")
+    long = store(seen.where("chunk > 0").select(F.col("conv").alias("same")).distinct(), "chat")
+    tables = (seen.join(long, F.col("conv").eqNullSafe(F.col("same")), "left_semi").drop("given").repartition("conv", "chunk")
               .sortWithinPartitions(*order).select("conv", "chunk", "marker", "shape")
-              .mapInArrow(partial(_chunk_tables, model=model), f"conv {conv_type}, chunk long, table array<double>"))
+              .mapInArrow(partial(_chunk_tables, model=model, conv_type=arrow_type), f"conv {conv_type}, chunk long, table array<double>"))
     borders = store(tables.repartition("conv").sortWithinPartitions("conv", "chunk").mapInArrow(
-        _chained, f"conv {conv_type}, chunk long, before long, end long"), "chat")
+        partial(_chained, conv_type=arrow_type), f"conv {conv_type}, chunk long, before long, end long")
+        .withColumnsRenamed({"conv": "same", "chunk": "part"}), "chat")
     given_type = seen.schema["given"].dataType.simpleString()
-    return (seen.join(borders, ["conv", "chunk"], "left").repartition("conv", "chunk").sortWithinPartitions(*order)
+    return (seen.join(borders, F.col("conv").eqNullSafe(F.col("same")) & (F.col("chunk") == F.col("part")), "left")
+            .drop("same", "part").repartition("conv", "chunk").sortWithinPartitions(*order)
             .mapInArrow(partial(_decoded, model=model),
                         f"conv {conv_type}, turn long, given {given_type}, role string, rendered string"))
