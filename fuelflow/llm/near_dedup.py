@@ -99,9 +99,13 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 def _listed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
-        yield pa.RecordBatch.from_arrays(
+        digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+        listed = pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("component"), pa.array(map(len, sets), pa.int64()),
-             pa.array(sets, pa.list_(pa.int64()))], names=["id", "component", "n", "shingles"])
+             pa.array(digests, pa.binary()), pa.array(sets, pa.list_(pa.int64()))],
+            names=["id", "component", "n", "set_digest", "shingles"])
+        own = [d in known for d, known in zip(digests, batch.column("digests").to_pylist(), strict=True)]
+        yield listed.filter(pa.array(own, pa.bool_()))
 
 
 def _estimated(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -151,7 +155,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tested = store(_centre_pairs(live, percent), "near-dedup")
     links = _confirm(tested, classes, texts, words, percent)
     labels = connected_components(links)
-    rest = _open_pairs(live, labels, texts, words, percent).join(tested, ["a", "b"], "left_anti")
+    rest = _open_pairs(live, labels, classes, texts, words, percent).join(tested, ["a", "b"], "left_anti")
     more = _confirm(rest, classes, texts, words, percent)
     labels = connected_components(links.union(more))
 
@@ -173,12 +177,14 @@ def _centre_pairs(live: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(pairs, percent)
 
 
-def _open_pairs(live: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _open_pairs(live: DataFrame, labels: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
+                percent: int) -> DataFrame:
     """Possible links between documents that share a bucket with a different component.
 
     The shingles of these documents are ordered by frequency, rarest first. In a linked pair the first common
     shingle stands so early in both that enough others can follow (prefix and positional filter). Copies that
-    differ too much start with shingles of their own and meet nobody, however large their group is.
+    differ too much start with shingles of their own and meet nobody, however large their group is. Every set is
+    listed once, however many rows have it, because repeats would shift the places.
     """
     labelled = store(live.join(labels, live.node == labels.node, "left")
                      .select("key", live.node, "n", F.coalesce("component", live.node).alias("component")),
@@ -187,12 +193,19 @@ def _open_pairs(live: DataFrame, labels: DataFrame, texts: DataFrame, words: int
                   .where("low < high").select("key"), "near-dedup")
     nodes = store(labelled.join(mixed, "key", "left_semi").groupBy(F.col("node").alias("id"))
                   .agg(F.min("component").alias("component")), "near-dedup")
-    shingles = store(texts.join(nodes, "id").select("id", "component", "text")
-                     .mapInArrow(partial(_listed, words=words), "id long, component long, n long, shingles array<long>")
-                     .select("id", "component", "n", F.explode("shingles").alias("shingle")), "near-dedup")
+    own = store(classes.join(nodes, classes.node == nodes.id).groupBy("id", "component")
+                .agg(F.collect_set("set_digest").alias("digests")), "near-dedup")
+    listed = store(texts.join(own, "id").select("id", "component", "digests", "text")
+                   .mapInArrow(partial(_listed, words=words),
+                               "id long, component long, n long, set_digest binary, shingles array<long>")
+                   .withColumn("row", F.monotonically_increasing_id()), "near-dedup")
+    repeated = store(listed.groupBy("set_digest").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+                     .where("rows > 1").select("set_digest", "first"), "near-dedup")
+    shingles = (listed.join(repeated, "set_digest", "left").where("first is null or row = first")
+                .select("row", "id", "component", "n", F.explode("shingles").alias("shingle")))
     common = store(shingles.groupBy("shingle").agg(F.count("*").alias("documents")), "near-dedup")
     placed = shingles.join(common, "shingle").withColumn(
-        "place", F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle")))
+        "place", F.row_number().over(Window.partitionBy("row").orderBy("documents", "shingle")))
     prefix = store(placed.where(f"documents > 1 and 100 * (n - place + 1) >= {percent} * n")
                    .select("shingle", F.col("id").alias("x"), F.col("n").alias("n_x"), "component", "place"), "near-dedup")
     other = prefix.select("shingle", F.col("x").alias("y"), F.col("n_x").alias("n_y"), F.col("component").alias("other"),

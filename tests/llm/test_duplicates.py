@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fuelflow.llm import near_dedup
 from fuelflow.llm.components import connected_components
 from fuelflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from fuelflow.llm.near_dedup import near_duplicates, registers_of
@@ -63,6 +64,21 @@ def test_near_duplicates_equal_brute_force(spark, words):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in ids}
 
 
+def test_repeated_rows_hide_no_near_copies(spark, monkeypatch):
+    # No centre links anything here, so that the second pass has to find every pair.
+    monkeypatch.setattr(near_dedup, "_centre_pairs", lambda live, percent: spark.createDataFrame([], "a long, b long"))
+    texts = {}
+    for group in range(8):      # made-up sets of 100 words; neighbours overlap by 82 percent, all others by less than 80
+        pool = [f"g{group}w{i}" for i in range(120)]
+        texts |= {10 * group + k: " ".join(pool[10 * k:10 * k + 100]) for k in range(3)}
+    sets = {i: set(t.split()) for i, t in texts.items()}
+    links = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    rows = [(i, t, "x", 1) for i, t in texts.items() for _ in range(1 + i % 3)]
+    got = near_duplicates(spark.createDataFrame(rows, DOCS), words=1).collect()
+    assert len(links) == 16 and len(got) == len(rows)
+    assert {(r.id, r.component_id) for r in got} == set(components(texts, links).items())
+
+
 def test_shingles_do_not_depend_on_their_neighbours():
     import pyarrow as pa
     texts = ["a b c", None, "", "b c", "a  B\tc\n", "a"]
