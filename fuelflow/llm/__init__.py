@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for language-model training.
 
 Nothing else in the library depends on this package. Operators take DataFrames and return
-DataFrames; the modules ``queries`` and ``tables`` bind them to the tables of a data folder.
+DataFrames; the module ``queries`` binds them to the tables of a data folder.
 """

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tokenizers import Tokenizer
 from fuelflow.llm.storage import store
 
 DICTIONARY_CHUNKS = 20_000      # with chunks of about 64 words, some 20 MB
+SHARED_BYTES = 2048             # longer chunks, one in 100, are encoded where they occur
 CACHED_WORDS = 600_000          # words a task remembers, and as many older ones
 BLOCK_BYTES = 1 << 22           # text that a task encodes at once
 _CUT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -123,7 +125,8 @@ class Encoder:
         """The ids of one word. Closing punctuation is looked up apart from the rest if it is encoded apart."""
         if self.by_stem:
             stem = word.rstrip(_PUNCTUATION)
-            if len(stem) < len(word) and (stem.isalpha() or stem.decode().isalpha()):
+            # Some letters gain a combining mark when normalised, which the tokenizer joins to the punctuation.
+            if len(stem) < len(word) and (stem.isalpha() or normalize("NFC", stem.decode()).lower().isalpha()):
                 return self._words[stem] + self._words[word[len(stem):]]
         if self._direct and word.isalpha() and word.islower():     # needs no normalising
             return b"".join([self._codes[t.id] for t in self.tokenizer.model.tokenize(word.decode())])
@@ -203,7 +206,7 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for block in in_blocks(batch.column("text")):
             for text in block:
                 row = next(ids)
-                for key in {xxhash.xxh3_64_intdigest(x) for x in chunks(text)}:
+                for key in {xxhash.xxh3_64_intdigest(x) for x in chunks(text) if len(x) <= SHARED_BYTES}:
                     counts[key] += 1
                     where.setdefault(key, row)
         keys = np.fromiter(counts, np.uint64, len(counts)).view(np.int64)

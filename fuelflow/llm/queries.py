@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelflow.llm.bin_completion import pack_whole_documents
 from fuelflow.llm.chat import canonical_turns
 from fuelflow.llm.encoding import encoding_digests
 from fuelflow.llm.exact_dedup import exact_duplicates
+from fuelflow.llm.filter_audit import audit_corpus
 from fuelflow.llm.license_scan import scan_licenses
 from fuelflow.llm.near_dedup import near_duplicates
 from fuelflow.llm.packing import pack_documents
@@ -59,6 +61,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
+def whole_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed uncut into as few sequences of 4096 tokens as possible, one row per piece."""
+    return (pack_whole_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID)
+            .drop("ids").withColumnRenamed("id", "doc_id"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language, and their fair shares."""
+    return audit_corpus(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
 
