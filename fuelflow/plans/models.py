@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from fuelflow.functions.scalar import wall_to_instant
 from fuelflow.learn import models as ml
@@ -23,13 +23,16 @@ from fuelflow.learn import trainer
 from fuelflow.learn.nn import dumps, loads
 from fuelflow.learn.specs import (CNN_PRESET_DENSE, CNN_PRESET_DROPOUT, CNN_PRESET_FILTERS, MLP_PRESET_DROPOUT,
                                   MLP_PRESET_WIDTHS, ConvRegressorSpec, RegressorSpec, VAESpec)
+from fuelflow.learn.store import ModelStore
+from fuelflow.learn.stored import StoredNetwork, load_champions, score_with_all
 from fuelflow.operators import correlation, features
 from fuelflow.operators.curves import top_trials
-from fuelflow.operators.registry import champions, mae_limit, model_path
+from fuelflow.operators.metrics import error_metrics
+from fuelflow.operators.registry import champions, mae_limit
 from fuelflow.plans.prepare import cycle_training, training_table
 from fuelflow.plans.training_reports import HOLDOUT_SEED, TEST_SHARE, split_key
 from fuelflow.schema import FEATURES, TARGET, feed_subsets, model_name, subset_columns
-from fuelflow.session import cut_lineage, new_work_dir
+from fuelflow.session import cut_lineage, lasting_dir, new_work_dir
 from fuelflow.sources.files import existing
 from fuelflow.sources.tables import read_table, write_csv, write_table
 
@@ -44,15 +47,28 @@ class Split:
     test: DataFrame
 
 
-def split_training(spark: SparkSession, data_dir: str) -> Split:
-    """The training table split into 'train' and 'test' rows; train rows also carry a validation flag."""
-    table = training_table(spark, data_dir)
-    tagged = features.holdout_split(table, split_key(table), TEST_SHARE, HOLDOUT_SEED)
-    tagged = tagged.withColumn(
-        "is_validation", features.key_uniform(split_key(tagged), VALIDATION_SEED) < F.lit(0.2))
+def with_validation(rows: DataFrame) -> DataFrame:
+    """Flag a fifth of the rows, by a hash of their key, for validation during fitting."""
+    return rows.withColumn("is_validation", features.key_uniform(split_key(rows), VALIDATION_SEED) < F.lit(0.2))
+
+
+def split_rows(table: DataFrame) -> Split:
+    """Rows of the training table split into 'train' and 'test'; they also carry a validation flag."""
+    tagged = with_validation(features.holdout_split(table, split_key(table), TEST_SHARE, HOLDOUT_SEED))
     return Split(tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test"))
 
 
+def split_training(spark: SparkSession, data_dir: str) -> Split:
+    """The whole training table of a data folder, split."""
+    return split_rows(training_table(spark, data_dir))
+
+
+def split_cycles(spark: SparkSession, data_dir: str) -> Split:
+    """The real cycles among the training rows, split as in :func:`split_training`."""
+    cycles = cycle_training(spark, data_dir).withColumnRenamed("end_ts", "ts")
+    return split_rows(cycles.select(F.lit("cycle").alias("origin"), "*"))
+
+
 def _scored(test: DataFrame, predicted: DataFrame) -> DataFrame:
     return predicted.select("origin", "truck_id", "ts", F.col(TARGET).alias("actual"), "predicted")
 
@@ -78,9 +94,8 @@ def fit_gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "gbt")
     split = split_training(spark, data_dir)
     _, _, scored = train_gbt(spark, split, FEATURES, f"{root}/model")
-    metrics = scored.groupBy("origin").agg(F.count(F.lit(1)).alias("n"),
-                                           F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"))
-    write_table(metrics, f"{root}/metrics")
+    run = scored.select(F.lit(1).alias("run_id"), F.lit("gbt").alias("model"), "origin", "actual", "predicted")
+    write_table(error_metrics(cut_lineage(run)), f"{root}/metrics")
     return scored
 
 
@@ -135,13 +150,13 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The importance table is written as CSV. Returned: one row per feature with
     its score, rank, and whether pruning kept it (and which feature pruned it).
     """
-    split = split_training(spark, data_dir)
+    split = split_cycles(spark, data_dir)
     model, _, _ = train_gbt(spark, split, FEATURES)
     scores = ml.importances(model, FEATURES)
     table = importance_table(spark, scores)
     write_csv(table.coalesce(1), f"{new_work_dir(spark, 'selection')}/importance_csv")
     ordered = [f for f, _ in sorted(scores, key=lambda x: -x[1])]
-    values = correlation.correlation_values(cycle_training(spark, data_dir), ordered)
+    values = correlation.correlation_values(split.train.unionByName(split.test), ordered)
     pruned = {f: (kept, by) for f, _, kept, by in correlation.greedy_prune(ordered, values, 0.5)}
     score = dict(scores)
     rank = {r["feature"]: r["rank"] for r in table.collect()}
@@ -154,9 +169,9 @@ SUBSET_SCHEMA = StructType([StructField("model", StringType()), StructField("n_f
                             StructField("path", StringType())])
 
 
-def fit_subsets(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def fit_subsets(spark: SparkSession, data_dir: str, root: str, split: Split | None = None) -> DataFrame:
     """One boosted-tree model per feed subset whose columns the training table has; metrics per model."""
-    split = split_training(spark, data_dir)
+    split = split or split_training(spark, data_dir)
     available = set(split.train.columns)
     rows = []
     for feeds in feed_subsets():
@@ -186,63 +201,64 @@ CHAMPION_SCHEMA = StructType([StructField("model", StringType()), StructField("v
                               StructField("fresh_mae", DoubleType()), StructField("n_test", LongType())])
 
 
-def score_champions(spark: SparkSession, store: str, registry: DataFrame, test: DataFrame) -> DataFrame:
+def score_champions(spark: SparkSession, store: str, registry: DataFrame, test: DataFrame,
+                    networks: list[StoredNetwork] = ()) -> DataFrame:
     """Score the real-cycle test rows with each model's champion and its own scaler.
 
-    Champions are read from ``store``/<registry path>; a champion whose files
-    are absent gets a NULL fresh MAE. The registry itself is small (one row per
-    model version), so its champions are listed on the driver.
+    Champions are read from ``store``/<registry path>, or taken from ``networks``. One that is in neither, or reads a
+    column that the rows lack, gets a NULL fresh MAE. The registry itself is small (one row per model version), so
+    its champions are listed on the driver.
     """
     rows = []
     real = test.where(F.col("origin") == "cycle")
+    known = {(n.model, n.version): n for n in networks if set(n.features) <= set(test.columns)}
     for r in champions(registry).collect():
         path = f"{store.rstrip('/')}/{r['path'].strip('/')}"
-        fresh, n = None, None
+        network, scored = known.get((r["model"], r["version"])), None
         if existing(spark, [f"{path}/meta"]):
             scored = ml.score_stored_gbt(spark, path, real)
-            stats = scored.agg(F.avg(F.abs(F.col("predicted") - F.col(TARGET))).alias("m"),
-                               F.count(F.lit(1)).alias("n")).first()
-            fresh, n = stats["m"], stats["n"]
+        elif network:
+            scored = score_with_all(real, [network], [TARGET])
+        fresh, n = None, None
+        if scored is not None:
+            fresh, n = scored.agg(F.avg(F.abs(F.col("predicted") - F.col(TARGET))), F.count("predicted")).first()
         rows.append((r["model"], r["version"], r["path"], r["mae"], fresh, n))
     return spark.createDataFrame(rows, CHAMPION_SCHEMA)
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_and_promote(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Retrain every available feed model, gate each against its limit and champion, update the registry.
 
-    The new registry (every old row plus one version per promoted model) is
-    written as a new table version; promoted models are copied under their
-    registry path. Returned: the decision per retrained model.
+    Champions are those of the table ``model_registry`` and of earlier runs, which left their promoted models in the
+    store. ``champion_fresh_mae`` is their error on this run's test rows. Promoted models stay in the store, and new
+    versions of its registry name them. Without ``store_dir`` the store lies in the shared folder of the cluster, one
+    for each data folder. Returned: the decision per retrained model.
     """
-    root = new_work_dir(spark, "retrain")
-    metrics = fit_subsets(spark, data_dir, root)
-    registry = read_table(spark, data_dir, "model_registry")
-    stored = champions(registry).select("model", F.col("mae").alias("stored_mae"), F.col("version").alias("_v"))
+    store = ModelStore(spark, store_dir or lasting_dir(spark, "models", data_dir))
+    split = split_training(spark, data_dir)
+    registry = cut_lineage(read_table(spark, data_dir, "model_registry").unionByName(store.registry()))
+    networks = load_champions(registry, *(read_table(spark, data_dir, t) for t in ("stored_scalers", "stored_layers")))
+    fresh = score_champions(spark, store.root, registry, split.test, networks)
+
+    run = store.new_path("retraining")
+    metrics = fit_subsets(spark, data_dir, f"{store.root}/{run}", split)
+    stored = fresh.select("model", "stored_mae", F.col("version").alias("_v"), F.col("fresh_mae").alias("champion_fresh_mae"))
     decided = (metrics.join(stored, "model", "left")
                .withColumn("limit_mae", mae_limit(F.col("model")))
                .withColumn("decision",
                            F.when(F.col("mae").isNull() | (F.col("mae") >= F.col("limit_mae")), F.lit("reject"))
                            .when(F.col("stored_mae").isNotNull() & (F.col("mae") >= F.col("stored_mae")),
                                  F.lit("keep"))
-                           .otherwise(F.lit("promote")))
-               .withColumn("version", F.when(F.col("decision") == "promote",
-                                             (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int")))
-               .withColumn("registry_path", F.when(F.col("decision") == "promote",
-                                                   model_path(F.col("model"), F.col("version")))))
-    decided = cut_lineage(decided)
+                           .otherwise(F.lit("promote"))))
+    promoted = F.col("decision") == "promote"
+    decided = cut_lineage(
+        decided.withColumn("version", F.when(promoted, (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int")))
+        .withColumn("registry_path", F.when(promoted, F.concat(F.lit(f"{run}models/"), "model"))))
     at = wall_to_instant(F.to_timestamp_ntz(F.lit(REGISTERED_AT_UTC)), "UTC")
-    new_rows = decided.where(F.col("decision") == "promote").select(
-        "model", "version", "mae", F.col("registry_path").alias("path"), at.alias("registered_at"))
-    write_table(registry.unionByName(new_rows), f"{root}/model_registry")
-    for r in decided.where(F.col("decision") == "promote").collect():
-        model, params, cols = ml.load_gbt(spark, r["path"])
-        ml.save_gbt(spark, model, params, cols, f"{root}/{r['registry_path']}")
-    test = split_training(spark, data_dir).test
-    fresh = score_champions(spark, root, registry, test).select(
-        "model", F.col("fresh_mae").alias("champion_fresh_mae"))
-    return decided.join(fresh, "model", "left").select(
-        "model", "n_features", "n_test", "mae", "limit_mae", "stored_mae", "champion_fresh_mae", "decision",
-        "version", "registry_path")
+    store.extend_registry(decided.where(promoted).select(
+        "model", "version", "mae", F.col("registry_path").alias("path"), at.alias("registered_at")))
+    return decided.select("model", "n_features", "n_test", "mae", "limit_mae", "stored_mae", "champion_fresh_mae",
+                          "decision", "version", "registry_path")
 
 
 # ---- neural regressor -----------------------------------------------------------------------------
@@ -498,8 +514,9 @@ def vae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
                 yield pd.DataFrame({"truck_id": pdf["truck_id"], "end_ts": pdf["end_ts"],
                                     "latent_mean": list(mu)})
 
-    schema = "truck_id string, end_ts timestamp, latent_mean array<double>"
-    return fit_.rows.select("truck_id", "end_ts", *VAE_COLUMNS).mapInPandas(enc, schema)
+    rows = fit_.rows.select("truck_id", "end_ts", *VAE_COLUMNS)
+    latent = StructField("latent_mean", ArrayType(DoubleType()))
+    return trainer.map_rows(rows, enc, StructType([rows.schema["truck_id"], rows.schema["end_ts"], latent]))
 
 
 def vae_generate(spark: SparkSession, data_dir: str, samples: int = 1, seed: int = 20) -> DataFrame:
@@ -534,4 +551,5 @@ def vae_generate(spark: SparkSession, data_dir: str, samples: int = 1, seed: int
     key = F.xxhash64("truck_id", F.unix_micros("end_ts"))
     fields = [StructField("truck_id", StringType()), StructField("end_ts", fit_.rows.schema["end_ts"].dataType),
               StructField("sample", IntegerType())] + [StructField(c, DoubleType()) for c in VAE_COLUMNS]
-    return fit_.rows.select("truck_id", "end_ts", key.alias("_key"), *VAE_COLUMNS).mapInPandas(gen, StructType(fields))
+    rows = fit_.rows.select("truck_id", "end_ts", key.alias("_key"), *VAE_COLUMNS)
+    return trainer.map_rows(rows, gen, StructType(fields))

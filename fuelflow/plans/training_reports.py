@@ -124,7 +124,7 @@ def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_subset_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered model columns of every feed subset, and whether the training table has them."""
-    return features.feed_subset_columns(spark, TRAINING_COLUMNS)
+    return features.feed_subset_columns(spark, cycle_training(spark, data_dir, TRAINING_COLUMNS).columns)
 
 
 def feature_grid_reshape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,3 +72,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def lasting_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder under the shared folder where every session finds what earlier runs over ``data_dir`` stored."""
+    return f"{shared_dir(spark)}/fuelflow/{purpose}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

@@ -138,7 +138,7 @@ def test_trainer_is_deterministic_for_a_seed_and_shard_count(spark):
     rows = [(i, float(a), float(b), float(500 + 300 * a - 200 * b + rng.normal(0, 5)))
             for i, (a, b) in enumerate(rng.uniform(0, 1, size=(300, 2)))]
     df = spark.createDataFrame(rows, "k long, a double, b double, quantity double")
-    shards = trainer.shard(df, ["k"], 64, max_shards=3)
+    shards = trainer.shard(df, ["k"], 64, rows_per_shard=100)
     schedule = trainer.Schedule(max_epochs=6, patience=100, min_delta=0.0, local_epochs=2, seed=11)
     runs = []
     for _ in range(2):
