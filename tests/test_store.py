@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -47,6 +48,12 @@ def test_a_second_publisher_changes_nothing(spark, monkeypatch):
     assert table.manifest() == {"a": {"path": "first"}}
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Smaller models, where the decisions matter and not the accuracy."""
+    monkeypatch.setattr(models.ml, "fit_gbt", partial(models.ml.fit_gbt, max_iter=8))
+
+
 def made_up_rows(spark):
     """Three months of invented training rows; in the second the litres no longer follow the running time."""
     rng = np.random.default_rng(5)
@@ -60,7 +67,7 @@ def made_up_rows(spark):
     return spark.createDataFrame(rows, schema)
 
 
-def test_runs_are_judged_against_the_stored_champion(spark):
+def test_runs_are_judged_against_the_stored_champion(spark, few_trees):
     table, root = made_up_rows(spark).checkpoint(), new_work_dir(spark, "store-test")
     schema = backtests.BACKTEST_SCHEMA.names
     first, second, third = (
@@ -98,7 +105,7 @@ def test_backtest_counts_and_accuracy(spark):
     assert promoted
 
 
-def test_a_second_retraining_scores_the_first_ones_champions(spark):
+def test_a_second_retraining_scores_the_first_ones_champions(spark, few_trees):
     folder, store = data_dir("sf0.01"), new_work_dir(spark, "retrain-test")
     first = {r.model: r for r in models.retrain_and_promote(spark, folder, store).collect()}
     again = {r.model: r for r in models.retrain_and_promote(spark.newSession(), folder, store).collect()}
