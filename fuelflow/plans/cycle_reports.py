@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelflow.functions.scalar import flag_code
 from fuelflow.operators import cycles as ops
+from fuelflow.operators.correlation import pairwise_correlations
 from fuelflow.plans.pipeline_sql import (
     MERGED_CYCLES_SQL,
     OUTLIER_MISSING_SQL,
     OUTLIER_RULES_SQL,
     PASSES_OUTLIERS_SQL,
     PLAUSIBILITY_RULES_SQL,
+    flag_code_sql,
     nan_null,
 )
 from fuelflow.plans.prepare import DEFAULT_AS_OF, OUTLIER_COLUMNS, merged_cycles
-from fuelflow.schema import LAG_DAYS
-from fuelflow.session import new_work_dir
+from fuelflow.schema import FLAG_COLUMNS, LAG_DAYS, MEASURE_COLUMNS
+from fuelflow.session import cut_lineage, new_work_dir
 from fuelflow.sources.tables import read_table, write_table
 
 LOOKBACK_DAYS = 91
@@ -196,3 +199,24 @@ MISSING_DAILY_FILES_SQL = """
 select d::date as file_day from generate_series(date '2024-07-02', date '2024-09-30', interval 1 day) g(d)
 where d::date not in (select file_day from cycle_feed where file_day is not null)
 """
+
+
+def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of measures of the merged cycles, over the cycles that have both."""
+    cycles = cut_lineage(merged_cycles(spark, data_dir))      # merged once, read for the means and for the products
+    measures = cycles.select(*(flag_code(c).alias(c) if c in FLAG_COLUMNS else F.col(c) for c in MEASURE_COLUMNS))
+    return pairwise_correlations(measures, MEASURE_COLUMNS)
+
+
+_measures = ", ".join(f"{flag_code_sql(c) if c in FLAG_COLUMNS else c}::double as {c}" for c in MEASURE_COLUMNS)
+
+SENSOR_CORRELATIONS_SQL = f"""
+with cycles as (select row_number() over () as cycle, {_measures} from ({MERGED_CYCLES_SQL})),
+v as (select * from (unpivot cycles on {", ".join(MEASURE_COLUMNS)} into name measure value v) where not isnan(v)),
+names as (select unnest([{", ".join(f"'{c}'" for c in MEASURE_COLUMNS)}]) as name),
+r as (select a.measure as var1, b.measure as var2, count(*) as n,
+             case when min(a.v) < max(a.v) and min(b.v) < max(b.v) then corr(a.v, b.v) end as r
+      from v a join v b on a.cycle = b.cycle and a.measure < b.measure group by all)
+select a.name as var1, b.name as var2, coalesce(r.n, 0) as n, r.r
+from names a join names b on a.name < b.name left join r on r.var1 = a.name and r.var2 = b.name
+"""
