@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fuelflow.llm.components import connected_components
 from fuelflow.llm.shingles import mix, shingle_sets, small_batches
-from fuelflow.llm.storage import store
+from fuelflow.llm.storage import likely_rows, store
 
 BANDS = 40
 BAND_REGISTERS = 6
@@ -195,7 +195,7 @@ def _open_pairs(live: DataFrame, labels: DataFrame, classes: DataFrame, texts: D
                   .agg(F.min("component").alias("component")), "near-dedup")
     own = store(classes.join(nodes, classes.node == nodes.id).groupBy("id", "component")
                 .agg(F.collect_set("set_digest").alias("digests")), "near-dedup")
-    listed = store(texts.join(own, "id").select("id", "component", "digests", "text")
+    listed = store(likely_rows(texts, own).join(own, "id").select("id", "component", "digests", "text")
                    .mapInArrow(partial(_listed, words=words),
                                "id long, component long, n long, set_digest binary, shingles array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "near-dedup")
@@ -228,8 +228,8 @@ def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
                                F.col("registers").alias(f"registers_{s}")) for s in ("a", "b")}
     likely = store(pairs.join(sides["a"], "a").join(sides["b"], "b")
                    .mapInArrow(partial(_estimated, threshold=percent / 100), "a long, b long"), "near-dedup")
-    nodes = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    sets = store(texts.join(store(nodes, "near-dedup"), "id", "left_semi")
+    nodes = store(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "near-dedup")
+    sets = store(likely_rows(texts, nodes).join(nodes, "id", "left_semi")
                  .mapInArrow(partial(_shingle_rows, words=words), "id long, shingles binary"), "near-dedup")
     sides = {s: sets.select(F.col("id").alias(s), F.col("shingles").alias(f"shingles_{s}")) for s in ("a", "b")}
     return store(likely.join(sides["a"], "a").join(sides["b"], "b")

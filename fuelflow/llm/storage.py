@@ -29,3 +29,24 @@ def drop_rows(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> D
     """
     gone = store(verdicts.groupBy("id").agg(F.max("kept").alias("kept")).where("not kept").select("id"), "dropped")
     return docs.join(gone, docs[id_col] == gone["id"], "left_anti")
+
+
+MOST_SLOTS = 2**30      # 128 MB of bits
+
+
+def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is among ``ids`` (a stored table), and few others, found without moving any row.
+
+    For use before a join of whole texts with a small part of their ids, which would otherwise shuffle all texts. Every
+    id sets one of 16 bits or more that there are for it, and all tasks get the bits. They have a fixed greatest size.
+    With more ids than that suits, more other rows pass; the join that follows removes them.
+    """
+    slots = min(MOST_SLOTS, 2 ** max(15, (16 * ids.count()).bit_length()))
+
+    def slot(df: DataFrame) -> DataFrame:
+        return df.withColumn("_slot", F.pmod(F.xxhash64("id"), F.lit(slots))).withColumn("_page", F.expr("_slot div 32768"))
+
+    pages = slot(ids.select("id")).groupBy("_page").agg(F.bitmap_construct_agg(F.col("_slot") % 32768).alias("_bits"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_slot % 32768 div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = slot(rows).join(F.broadcast(pages), "_page")
+    return found.where(F.getbit(byte, (F.col("_slot") % 8).cast("int")) == 1).select(rows.columns)

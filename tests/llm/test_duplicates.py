@@ -14,7 +14,7 @@ from fuelflow.llm.components import connected_components
 from fuelflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from fuelflow.llm.near_dedup import near_duplicates, registers_of
 from fuelflow.llm.shingles import shingle_sets
-from fuelflow.llm.storage import drop_rows
+from fuelflow.llm.storage import drop_rows, likely_rows
 from fuelflow.llm.vector_join import similar_vectors
 
 DOCS = "doc_id long, text string, kept string, row int"      # the last two clash with names used inside
@@ -148,3 +148,11 @@ def test_vectors_of_different_lengths_never_link(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<double>")
     got = similar_vectors(frame.withColumn("unit", F.lit(1))).collect()
     assert {r.id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1}
+
+
+def test_likely_rows_miss_none(spark):
+    rows = spark.range(100_000).selectExpr("id", "id as n").union(spark.createDataFrame([(None, 1)], "id long, n long"))
+    ids = spark.range(0, 100_000, 50)
+    found = [r.id for r in likely_rows(rows, ids).collect()]
+    assert set(range(0, 100_000, 50)) <= set(found) and len(found) < 10_000
+    assert likely_rows(rows, ids.limit(0)).count() == 0
