@@ -270,7 +270,7 @@ def _network_inputs(spark: SparkSession, split: Split, columns: list[str], kind:
     return params, train, test
 
 
-def _epoch_table(spark: SparkSession, history: trainer.History) -> DataFrame:
+def epoch_table(spark: SparkSession, history: trainer.History) -> DataFrame:
     schema = StructType([StructField("epoch", IntegerType()), StructField("loss", DoubleType()),
                          StructField("val_loss", DoubleType()), StructField("lr", DoubleType())])
     return spark.createDataFrame([(r["epoch"], r["loss"], r["val_loss"], r["lr"]) for r in history.rows], schema)
@@ -293,7 +293,7 @@ def fit_mlp(spark: SparkSession, data_dir: str, widths: list[int], dropout: list
     ml.save_scaler(spark, params, f"{root}/model/scaler")
     ml.save_meta(spark, {"kind": "mlp", "features": FEATURES, "widths": widths, "dropout": dropout,
                          "y_mean": spec.y_mean, "y_std": spec.y_std}, f"{root}/model/meta")
-    write_table(_epoch_table(spark, history), f"{root}/epoch_log")
+    write_table(epoch_table(spark, history), f"{root}/epoch_log")
     scored = trainer.predict(spark, spec, state, test, FEATURES, "predicted", KEY + [TARGET])
     return scored.select(*KEY, F.col(TARGET).alias("actual"), "predicted")
 
@@ -332,7 +332,7 @@ def fit_cnn(spark: SparkSession, data_dir: str, filters: list[int], dense: list[
     ml.save_scaler(spark, params, f"{root}/model/scaler")
     ml.save_meta(spark, {"kind": "cnn", "features": GRID_FEATURES, "filters": filters, "dense": dense,
                          "dropout": dropout, "y_std": spread}, f"{root}/model/meta")
-    write_table(_epoch_table(spark, history), f"{root}/epoch_log")
+    write_table(epoch_table(spark, history), f"{root}/epoch_log")
     scored = trainer.predict(spark, spec, state, test, GRID_FEATURES, "predicted", KEY + [TARGET])
     return scored.select(*KEY, F.col(TARGET).alias("actual"), "predicted")
 
