@@ -201,57 +201,3 @@ DEFAULT_MAE_LIMIT = 300.0
 EARLIEST_CYCLE_LOCAL = "2019-11-04 00:00:00"
 TRAINING_SINCE = "2019-11-01 00:00:00"
 LAG_DAYS = 3
-
-# Legacy column spellings found in older loads, mapped to the names used here.
-LEGACY_ALIASES = {
-    "equipo": "truck_id", "Equipo": "truck_id",
-    "date": "end_ts", "Date": "end_ts",
-    "fecha_camion_anterior": "start_ts",
-    "fecha_now": "snapshot_ts",
-    "cantidad": "quantity", "Cantidad": "quantity",
-    "cantidad_anterior": "prev_quantity", "Cantidad_A": "prev_quantity",
-    "carga_normal": "is_normal",
-    "carga_normal_anterior": "prev_is_normal", "carga_normal_A": "prev_is_normal",
-    "t_max_encendido_cargas": "run_time",
-    "diff_hrs": "duration_h", "diff hrs": "duration_h",
-    "suma_toneladas": "tonnage", "suma toneladas": "tonnage",
-    "t_cargado": "loaded_time",
-    "tiempo_ciclo_mean": "mean_trip_time",
-    "t_apagado": "off_time",
-    "tiempo": "active_time",
-    "t_encendido": "on_time",
-    "t_final": "t_final",
-    "t_cargas_diff": "loads_time_diff",
-    "numero_cargas": "n_loads",
-    "num_registros": "n_records",
-    "num_cargado": "n_loaded",
-    "num_cargado_subiendo": "n_loaded_uphill",
-    "distancia_gps": "gps_distance",
-    "diff_cota_sub": "climb_diff",
-    "diff_cota": "elev_diff",
-    "distancia_pendiente": "slope_distance",
-    "angulo": "angle",
-    "distancia_origin_destination": "od_distance",
-    "vel_mean": "speed_mean",
-    "vel025": "speed_p25",
-    "vel075": "speed_p75",
-    "aceleracion_positiva": "pos_accel",
-    "fuerza_motriz_sum": "drive_force_sum",
-    "fuerza_motriz_mean": "drive_force_mean",
-    "velocidad_origin_destination": "od_speed",
-    "presion_total": "tyre_pressure_total",
-    "presion_media": "tyre_pressure_mean",
-    "temp_neumaticos": "tyre_temp",
-    "t_cargado_mems": "loaded_time_mems",
-    "t_encendido_mems": "on_time_mems",
-    "prediccion_fuel_rate": "fuel_rate_pred",
-    "rpm": "rpm_mean",
-    "prediccion": "prediction",
-}
-# The 24 slope-and-load columns follow one rule: {velocidad,segundos,dist,fuerza}_{subiendo,bajando,plano}_{c,v}.
-LEGACY_ALIASES.update({
-    f"{old_kind}_{old_slope}_{old_load}": f"{kind}_{slope}_{load}"
-    for old_kind, kind in (("velocidad", "speed"), ("segundos", "seconds"), ("dist", "dist"), ("fuerza", "force"))
-    for old_slope, slope in (("subiendo", "up"), ("bajando", "down"), ("plano", "flat"))
-    for old_load, load in (("c", "loaded"), ("v", "empty"))
-})
