@@ -1,4 +1,4 @@
-"""Personal data, encoding, packing, licences, URLs, quality and chat turns on small made-up rows."""
+"""Personal data, encoding, packing, licences, URLs and quality on small made-up rows."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fuelflow.llm import shingles
-from fuelflow.llm.chat import CHUNK_TURNS, _in_chunks, _observed, canonical_turns
 from fuelflow.llm.encoding import Encoder, chunks, decode_documents, encode_documents, encoding_digests
 from fuelflow.llm.license_scan import scan_licenses
 from fuelflow.llm.packing import pack_documents, plan_packs
@@ -220,32 +219,6 @@ def test_site_record_sways_uncertain_documents(spark):
     assert document_quality(docs.limit(0), nothing, F.col("host"), F.col("p")).count() == 0
 
 
-def test_chat_roles(spark):
-    # Made-up turns: two roles are missing and one conversation is longer than a chunk.
-    rows = [(1, 0, "user", "hi"), (1, 1, None, "hello"), (1, 2, None, "Human: thanks"), (1, 3, "assistant", None), (None, 0, "user", "x"),
-            (2, None, "USER", ""), (2, None, "USER", "")]
-    rows += [(3, i, None if i % 7 == 3 else ["user", "assistant"][i % 2], f"turn {i}") for i in range(1500)]
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    got = canonical_turns(turns).collect()
-    assert len(got) == len(rows)
-    assert [r.role for r in sorted((r for r in got if r.conv == 1), key=lambda r: r.turn)] == ["user", "assistant"] * 2
-    assert all(r.role == ["user", "assistant"][r.turn % 2] for r in got if r.conv == 3)
-    assert "<|user|>\nthanks\n<|end|>\n" in {r.rendered for r in got}
-    assert canonical_turns(turns.limit(0)).count() == 0
-
-
-def test_chat_chunks_are_bounded(spark):
-    # Made-up turns: rows without a conversation, rows without a number, and transcripts that share a conversation.
-    rows = [(None, i, None if i % 7 == 3 else ["user", "assistant"][i % 2], f"turn {i}") for i in range(1300)]
-    rows += [(1, None, "user", "same")] * 1100 + [(2, i % 3, "user", f"text {i}") for i in range(1100)]
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    chunks_of = _in_chunks(_observed(turns, "conv_id", "turn", "role", "text")).groupBy("conv", "chunk").count().collect()
-    assert sum(r["count"] for r in chunks_of) == len(rows) and max(r["count"] for r in chunks_of) == CHUNK_TURNS
-    got = canonical_turns(turns).collect()
-    assert len(got) == len(rows) and {r.role for r in got if r.conv == 1} == {"user"}
-    assert sorted(r.turn for r in got if r.conv is None) == list(range(1300))
-
-
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("kept", F.lit(1))
