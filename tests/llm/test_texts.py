@@ -131,13 +131,13 @@ def test_plan_is_small_and_full():
 def test_licenses(spark):
     texts = [None, "", "Released under the MIT License.", "cc-BY 4.0 and\nApache\n license", "Limited license, mit licenses",
              "Übermit license mit license", "x\nPermission is hereby granted free of charge, to any person obtaining a copy of "
-             "software and associated documentation", "the under released mit", "word " * 60_000 + "MIT license"]
+             "software and associated documentation", "the license under released mit", "word " * 60_000 + "MIT license"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("row", F.lit("clash"))
     got = {r.id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in scan_licenses(docs).collect()}
     assert got == {
         0: (0, 0, None, None, "", ""), 1: (0, 0, None, None, "", ""), 2: (5, 1, 3, 3, "mit", "mit,mit-notice"),
         3: (7, 2, 0, 5, "apache,cc-by", "apache,cc-by"), 4: (4, 0, None, None, "", ""), 5: (4, 1, 2, 2, "mit", "mit"),
-        6: (19, 0, None, None, "", "mit-permission"), 7: (4, 0, None, None, "", "mit-notice"),
+        6: (19, 0, None, None, "", "mit-permission"), 7: (5, 0, None, None, "", "mit-notice"),
         8: (60_002, 1, 60_000, 60_000, "mit", "mit")}
 
 
@@ -157,7 +157,8 @@ def test_notices_in_their_usual_line_breaks(spark):
 def test_notices_need_the_name_of_their_licence(spark):
     texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
              "Released under the GPL license": "", "Released under the Apache License": "apache",
-             "Licensed under the license version 2.0": "",
+             "Licensed under the license version 2.0": "", "the under released mit": "",
+             "it was never released under the old MIT driving license rules": "",
              "This work is licensed under the GNU Free Documentation License version 3": "",
              "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0": "",
              "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
@@ -167,6 +168,27 @@ def test_notices_need_the_name_of_their_licence(spark):
     assert {r.id: r.labels for r in scan_licenses(docs).collect()} == texts
 
 
+def test_notices_equal_a_scan_over_all_runs_of_words(spark):
+    rng = random.Random(6)
+    templates = {"one": "a b c d e f", "two": "c x d NAME e", "three": "f f g a a h i j k l m", "four": "q r"}
+    words = "a b c d e f g h i j k l m x name q r s t".split()
+    texts = [" ".join(rng.choices(words, [1 + 6 * (rng.random() < 0.5) for _ in words], k=rng.randrange(60))) for _ in range(600)]
+
+    def expected(text):
+        text, found = text.split(), {}
+        for label, notice in templates.items():
+            whole, n = set(notice.lower().split()), len(notice.split())
+            runs = [set(text[i:i + n]) for i in range(len(text))]
+            best = max((len(run & whole) for run in runs if "NAME" not in notice or "name" in run), default=0)
+            if 10 * best >= 8 * len(whole):
+                found[label] = best / len(whole)
+        return ",".join(sorted(found)), max(found.values(), default=0)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: (r.labels, r.score) for r in scan_licenses(docs, phrases={"never found": "never"}, templates=templates).collect()}
+    assert got == {i: expected(t) for i, t in enumerate(texts)} and len({labels for labels, _ in got.values()}) > 5
+
+
 def test_url_rules_and_trust(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "bad.com", "/"), Rule("block", "x.net", "/es/")]
     rows = [(1, "http://A.Com/x?q#f", '<a href="http://friend.org/">'), (2, "https://www.bad.com/", None), (3, "no scheme", None),
