@@ -97,7 +97,13 @@ _DIGIT_WORD = "|".join(_DIGIT_WORDS)
 # At least three digit words in a row: single ones are ordinary prose.
 _SPELLED = re.compile(rf"\b(?:(?:{_DIGIT_WORD})(?:[ ,-]+|\b)){{3,}}", re.I)
 _ONE_WORD = re.compile(rf"({_DIGIT_WORD})([ ,-]*)", re.I)
-_PLUS = re.compile(r"\bplus (?=[0-9])", re.I)
+# "plus" and "at" are also plain words. They stand for signs only if more speaks for it: a word of contact shortly before,
+# a number spelled out in digits, or a name before the "at" that is not a mere word.
+_CONTACT = re.compile(r"\b(?:call|phone|tel|telephone|mobile|cell|dial|ring|text|fax|whatsapp|sms|e-?mail|mail|write|contact|reach|"
+                      r"message|send|address)\b", re.I)
+_NEAR = 40
+_PLUS = re.compile(rf"\bplus (?=[0-9]|(?P<spelled>(?:(?:{_DIGIT_WORD})[ ,-]+){{3}}))", re.I)
+_NAME = re.compile(r"(?:[0-9._%+-][A-Za-z0-9._%+-]*| dot [A-Za-z0-9]+)\Z", re.I)
 
 _OPEN, _CLOSE = r"[ ]*[(\[{<][ ]*", r"[ ]*[)\]}>][ ]*"
 _AT_SIGN = rf"{_OPEN}(?:at|@){_CLOSE}"
@@ -172,9 +178,20 @@ def _spelled_edits(text: str) -> list[tuple[int, int, str]]:
             for run in _SPELLED.finditer(text) for w in _ONE_WORD.finditer(run[0])]
 
 
+def _contact_before(text: str, at: int) -> bool:
+    return _CONTACT.search(text, max(0, at - _NEAR), at) is not None
+
+
+def _plus_edits(text: str) -> list[tuple[int, int, str]]:
+    return [(*m.span(), "+") for m in _PLUS.finditer(text) if m["spelled"] or _contact_before(text, m.start())]
+
+
 def _sign_edits(pattern: re.Pattern, text: str) -> list[tuple[int, int, str]]:
     return [(run.start() + s.start(), run.start() + s.end(), "@" if s[1] else ".")
-            for run in pattern.finditer(text) for s in _SIGNS.finditer(run[0])]
+            for run in pattern.finditer(text)
+            if run[0][:4].lower() != " at " or _NAME.search(text, max(0, run.start() - _NEAR), run.start())
+            or _contact_before(text, run.start())
+            for s in _SIGNS.finditer(run[0])]
 
 
 def normalised(text: str) -> Aligned:
@@ -185,8 +202,8 @@ def normalised(text: str) -> Aligned:
         new = Aligned(text)
     if not new.text.isascii():
         new = new.rewrite([(*m.span(), "") for m in _INVISIBLE.finditer(new.text)])
+    new = new.rewrite(_plus_edits(new.text))
     new = new.rewrite(_spelled_edits(new.text))
-    new = new.rewrite([(*m.span(), "+") for m in _PLUS.finditer(new.text)])
     if _MAY_DISGUISE.search(new.text):
         for pattern in (_DISGUISED_ADDRESS, _DISGUISED_LOCAL, _DISGUISED_IP):
             new = new.rewrite(_sign_edits(pattern, new.text))

@@ -55,6 +55,9 @@ def test_plain_spans_equal_backtracking_patterns():
     ("mail john (dot) doe [at] example (dot) com now", "john (dot) doe [at] example (dot) com"),
     ("write to ann at example dot org!", "ann at example dot org"),
     ("call plus four one five five five five two six seven one today", "plus four one five five five five two six seven one"),
+    ("ask john.doe at example dot com", "john.doe at example dot com"), ("or john dot doe at example dot com", "john dot doe at example dot com"),
+    ("phone: plus 420 123 456 789", "plus 420 123 456 789"),
+    ("so plus four two zero, one two three, four five six", "plus four two zero, one two three, four five six"),
     ("x ｊohn＠example．com x", "ｊohn＠example．com"), ("host 10 dot 0 dot 0 dot 1.", "10 dot 0 dot 0 dot 1"),
     ("a jo​hn@exa​mple.com", "jo​hn@exa​mple.com"),
 ])
@@ -63,7 +66,8 @@ def test_disguised_identifiers_map_to_source_spans(text, hidden):
 
 
 def test_ordinary_prose_has_no_disguises():
-    for text in ("We met at noon. One, two, and done.", "Il est à Paris dot le de at.", "at one point (at) last"):
+    for text in ("We met at noon. One, two, and done.", "Il est à Paris dot le de at.", "at one point (at) last",
+                 "60 plus 1 000 000 000 more", "see you at noon dot com is dead", "It was boring at home dot and then some"):
         assert find_spans(text) == ([], [])
 
 
