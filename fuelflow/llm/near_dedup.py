@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fuelflow.llm.components import connected_components
 from fuelflow.llm.shingles import mix, shingle_sets, small_batches
-from fuelflow.llm.storage import likely_rows, store
+from fuelflow.llm.storage import likely_rows, passing_tables, store
 
 BANDS = 40
 BAND_REGISTERS = 6
@@ -142,7 +142,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal sets have the same smallest id count as linked. A NULL id is never linked and always kept.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with passing_tables(docs.sparkSession):
+        sizes, groups = _grouped(texts, words, percent)
+    return (sizes.join(groups, "set_digest", "left")
+            .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
+
+
+def _grouped(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The set size and digest of every text, and the component of every digest; both stored to last."""
     sketches = store(texts.mapInArrow(partial(_sketch, words=words), SKETCH_SCHEMA), "near-dedup")
+    sizes = store(sketches.select("id", "n_shingles", "set_digest"), "near-dedup", lasting=True)
     classes = store(
         sketches.where("id is not null and n_shingles > 0").groupBy("set_digest")
         .agg(F.min("id").alias("node"), F.min("n_shingles").alias("n"), F.min("registers").alias("registers"),
@@ -158,12 +168,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = _open_pairs(live, labels, classes, texts, words, percent).join(tested, ["a", "b"], "left_anti")
     more = _confirm(rest, classes, texts, words, percent)
     labels = connected_components(links.union(more))
-
-    groups = store(classes.select("set_digest", "node").join(labels, "node", "left")
-                   .select("set_digest", F.coalesce("component", "node").alias("component")), "near-dedup")
-    return (sketches.select("id", "n_shingles", "set_digest").join(groups, "set_digest", "left")
-            .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
+    return sizes, store(classes.select("set_digest", "node").join(labels, "node", "left")
+                        .select("set_digest", F.coalesce("component", "node").alias("component")), "near-dedup", lasting=True)
 
 
 def _centre_pairs(live: DataFrame, percent: int) -> DataFrame:

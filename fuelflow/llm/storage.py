@@ -2,25 +2,52 @@
 
 A step that is read more than once is written as Parquet under the folder that the cluster shares
 (``spark.checkpoint.dir``). Later steps read only the columns they need, start from a known size,
-and do not depend on any executor staying alive.
+and do not depend on any executor staying alive. An operator with many such steps deletes the tables
+that its result does not read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelflow.session import new_work_dir
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)     # folders of the innermost open block
+
+
+def store(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and return the stored table.
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a fresh shared folder and return the stored table."""
+    Within a block of :func:`passing_tables` the table goes at the block's end, unless it is ``lasting``.
+    """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
+    made = _passing.get()
+    if made is not None and not lasting:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that the block stores, also when it fails. What outlives the block must not read them."""
+    made: list[str] = []
+    before = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def drop_rows(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id ``verdicts`` (columns ``id`` and ``kept``) has, but never with ``kept``.
 

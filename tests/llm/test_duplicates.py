@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,8 +15,9 @@ from fuelflow.llm.components import connected_components
 from fuelflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from fuelflow.llm.near_dedup import near_duplicates, registers_of
 from fuelflow.llm.shingles import shingle_sets
-from fuelflow.llm.storage import drop_rows, likely_rows
+from fuelflow.llm.storage import drop_rows, likely_rows, passing_tables, store
 from fuelflow.llm.vector_join import similar_vectors
+from fuelflow.session import shared_dir
 
 DOCS = "doc_id long, text string, kept string, row int"      # the last two clash with names used inside
 
@@ -156,3 +158,23 @@ def test_likely_rows_miss_none(spark):
     found = [r.id for r in likely_rows(rows, ids).collect()]
     assert set(range(0, 100_000, 50)) <= set(found) and len(found) < 10_000
     assert likely_rows(rows, ids.limit(0)).count() == 0
+
+
+def test_near_duplicates_leave_only_small_tables_behind(spark):
+    def folders():
+        parent = Path(f"{shared_dir(spark)}/fuelflow".removeprefix("file:"))
+        return {p for p in parent.glob("*") if p.name.startswith(("near-dedup", "components"))}
+
+    before = folders()
+    rows = near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string"))
+    assert len(folders() - before) == 2      # sizes of the sets and their groups
+    assert sorted(r.component_id for r in rows.collect()) == [1, 1, 3]
+
+
+def test_tables_of_a_failed_block_are_deleted_too(spark):
+    with pytest.raises(ZeroDivisionError), passing_tables(spark):
+        passing, lasting = store(spark.range(3), "block"), store(spark.range(4), "block", lasting=True)
+        paths = [Path(t.inputFiles()[0].removeprefix("file://")).parent for t in (passing, lasting)]
+        raise ZeroDivisionError
+    assert [p.exists() for p in paths] == [False, True]
+    assert lasting.count() == 4
