@@ -434,8 +434,8 @@ class VAEFit:
     history: trainer.History
 
 
-def _vae_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    rows = cycle_training(spark, data_dir).where(F.col(TARGET) <= VAE_MAX_QUANTITY)
+def _vae_rows(cycles: DataFrame) -> tuple[DataFrame, dict]:
+    rows = cycles.where(F.col(TARGET) <= VAE_MAX_QUANTITY)
     params = ml.fit_scaler(rows, VAE_COLUMNS)
     scaled = features.apply_scaler(rows, VAE_COLUMNS, params)
     scaled = scaled.withColumn("_u", features.key_uniform(
@@ -443,9 +443,9 @@ def _vae_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     return scaled, params
 
 
-def train_vae(spark: SparkSession, data_dir: str, epochs: int = 50, root: str | None = None) -> VAEFit:
-    """Fit the autoencoder on 80% of the rows, validating on the rest, one averaged round per epoch."""
-    scaled, params = _vae_rows(spark, data_dir)
+def train_vae(spark: SparkSession, cycles: DataFrame, epochs: int = 50, root: str | None = None) -> VAEFit:
+    """Fit the autoencoder on 80% of the ``cycles`` of up to 2000 litres, validating on the rest, one averaged round per epoch."""
+    scaled, params = _vae_rows(cycles)
     spec = VAESpec(len(VAE_COLUMNS), 14, 5, batch_size=100, seed=HOLDOUT_SEED)
     train = trainer.shard(scaled.where(F.col("_u") >= 0.2), ["truck_id", "end_ts"], spec.batch_size)
     val = trainer.shard(scaled.where(F.col("_u") < 0.2), ["truck_id", "end_ts"], spec.batch_size)
@@ -490,7 +490,7 @@ def vae_terms(spark: SparkSession, spec: VAESpec, state: dict, df: DataFrame, co
 def train_vae_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch loss terms of the autoencoder over the target and the first 27 features."""
     root = new_work_dir(spark, "vae")
-    fit_ = train_vae(spark, data_dir, 50, root)
+    fit_ = train_vae(spark, cycle_training(spark, data_dir), 50, root)
     rows = [(r["epoch"], r["kl"] + r["reconstruction"], r["kl"], r["reconstruction"], r["val_loss"])
             for r in fit_.history.rows]
     schema = StructType([StructField("epoch", IntegerType()), StructField("loss", DoubleType()),
@@ -503,7 +503,7 @@ def train_vae_generator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent means of every autoencoder row."""
-    fit_ = train_vae(spark, data_dir, 50)
+    fit_ = train_vae(spark, cycle_training(spark, data_dir), 50)
     spec, bc = fit_.spec, spark.sparkContext.broadcast(dumps(fit_.state))
 
     def enc(iterator, bc=bc):
@@ -521,7 +521,12 @@ def vae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vae_generate(spark: SparkSession, data_dir: str, samples: int = 1, seed: int = 20) -> DataFrame:
     """Synthetic rows sampled around every real row's latent code, decoded and un-scaled."""
-    fit_ = train_vae(spark, data_dir, 50)
+    return generate_rows(spark, cycle_training(spark, data_dir), samples, seed)
+
+
+def generate_rows(spark: SparkSession, cycles: DataFrame, samples: int = 1, seed: int = 20) -> DataFrame:
+    """``samples`` synthetic rows for each of the ``cycles`` of up to 2000 litres, on which the autoencoder is trained."""
+    fit_ = train_vae(spark, cycles, 50)
     spec, params = fit_.spec, fit_.params
     bc = spark.sparkContext.broadcast(dumps(fit_.state))
     lo = np.array([params[f"min__{c}"] for c in VAE_COLUMNS])
