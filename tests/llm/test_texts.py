@@ -183,6 +183,8 @@ def test_notices_equal_a_scan_over_all_runs_of_words(spark):
         for label, notice in templates.items():
             whole, n = set(notice.lower().split()), len(notice.split())
             runs = [set(text[i:i + n]) for i in range(len(text))]
+            longer = [set(text[i:i + size]) for i in range(len(text)) for size in range(n + 1, n * 10 // 8 + 1)]
+            runs += [run for run in longer if 10 * len(run & whole) >= 8 * len(run)]
             best = max((len(run & whole) for run in runs if "NAME" not in notice or "name" in run), default=0)
             if 10 * best >= 8 * len(whole):
                 found[label] = best / len(whole)
@@ -193,6 +195,22 @@ def test_notices_equal_a_scan_over_all_runs_of_words(spark):
     assert got == {i: expected(t) for i, t in enumerate(texts)} and len({labels for labels, _ in got.values()}) > 5
 
 
+def test_notices_with_words_put_in_between(spark):
+    texts = {"Licensed under the very Apache open license version 2.0": "apache-notice",        # 8 of 8 words, in a run of 10
+             "Licensed under the very own Apache open license version 2.0": "",                 # a run of 11
+             "This fine work is hereby licensed under the GNU General Free Public License, version 3": "gpl-notice",
+             "Redistribution and use in source and binary forms, with or (as here) without any modification, are permitted provided "
+             "that all the following conditions are met": "bsd-notice"}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    assert {r.id: r.labels for r in scan_licenses(docs).collect()} == texts
+
+
+def test_templates_and_phrases_may_hold_punctuation(spark):
+    docs = spark.createDataFrame([(1, "Shared under the Open-Data terms, v1.0."), (2, "see x/y")], "doc_id long, text string")
+    got = scan_licenses(docs, phrases={"x-y": "xy"}, templates={"open": "shared under the open-data terms, v1.0"})
+    assert {r.id: r.labels for r in got.collect()} == {1: "open", 2: "xy"}
+
+
 def test_url_rules_and_trust(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "bad.com", "/"), Rule("block", "x.net", "/es/")]
     rows = [(1, "http://A.Com/x?q#f", '<a href="http://friend.org/">'), (2, "https://www.bad.com/", None), (3, "no scheme", None),
