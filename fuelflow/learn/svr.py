@@ -26,11 +26,12 @@ def fit_svr(train: DataFrame, features: str, target: str, epsilon: float = 10.0,
     ``features`` is a vector column. Rounds end when one lowers the loss by less than the share ``tolerance``.
     """
     y, loss = F.col(target).cast("double"), None
+    train = train.select(features, target).persist()      # read twice in every round
     solver = LinearRegression(featuresCol=features, labelCol="_aim", weightCol="_weight", solver="normal", regParam=penalty)
     model = LinearRegression(featuresCol=features, labelCol=target, solver="normal", regParam=penalty).fit(train)
     for _ in range(max_rounds):
         error = y - F.col("prediction")
-        scored = model.transform(train.select(features, target))
+        scored = model.transform(train)
         below, above = (0.5 / F.greatest(F.abs(error + side), F.lit(SMALLEST_ERROR)) for side in (-epsilon, epsilon))
         rows = scored.select(features, (below + above).alias("_weight"),
                              (y + epsilon * (above - below) / (below + above)).alias("_aim"),
@@ -40,4 +41,5 @@ def fit_svr(train: DataFrame, features: str, target: str, epsilon: float = 10.0,
             break
         # The solver divides the squared errors by the sum of the weights; the penalty has to keep pace.
         loss, model = now, solver.copy({solver.regParam: penalty / weight}).fit(rows)
+    train.unpersist()
     return model

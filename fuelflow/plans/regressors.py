@@ -28,7 +28,8 @@ def fit_network(spark: SparkSession, split: Split, columns: list[str], widths: l
     """A dense network on scaled ``columns``, stored under ``path`` with its layout; returns the scored test rows."""
     mean, spread = split.train.agg(F.avg(TARGET), F.stddev_pop(TARGET)).first()
     spec = RegressorSpec(len(columns), widths, [0.0] * len(widths), mean or 0.0, spread or 1.0, batch_size=256, loss="mse")
-    rows = {flag: trainer.shard(split.train.where(F.col("is_validation") == flag), KEY, spec.batch_size)
+    narrow = split.train.select(*KEY, "is_validation", TARGET, *columns)
+    rows = {flag: trainer.shard(narrow.where(F.col("is_validation") == flag), KEY, spec.batch_size)
             for flag in (False, True)}
     schedule = trainer.Schedule(max_epochs=300, patience=60, min_delta=1.0, lr=3e-3, lr_patience=20, local_epochs=10)
     state, _ = trainer.fit(spark, spec, rows[False], rows[True], columns, TARGET, schedule)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fuelflow.learn import models as ml
+from fuelflow.learn import trainer
+from fuelflow.learn.specs import RegressorSpec
 from fuelflow.learn.svr import fit_svr
 from fuelflow.plans import models, regressors
 
@@ -34,6 +36,24 @@ def test_svr_minimises_the_epsilon_loss(spark, tmp_path):
     assert LinearRegressionModel.load(str(tmp_path / "svr")).coefficients == model.coefficients
 
 
+def test_batches_are_cut_without_copies():
+    parts = [(np.arange(n * 2.0).reshape(n, 2) + 100 * n, np.arange(n) + 100.0 * n) for n in (7, 1, 1, 12, 3)]
+    batches = list(trainer._batches(parts, 4))
+    assert [len(y) for _, y in batches] == [4] * 6
+    for i in (0, 1):
+        assert np.array_equal(np.concatenate([b[i] for b in batches]), np.concatenate([p[i] for p in parts]))
+    assert np.shares_memory(batches[0][0], parts[0][0]) and np.shares_memory(batches[3][0], parts[3][0])
+
+
+def test_training_reads_only_the_columns_it_needs(spark):
+    rows = spark.range(0, 40, 1, 1).select((F.col("id") / 40).alias("x"), F.col("id").cast("double").alias("y"),
+                                  F.expr("make_interval(0, 1)").alias("span"))      # a type that Python workers cannot take
+    spec = RegressorSpec(1, [4], [0.0], 20.0, 10.0, batch_size=8, loss="mse")
+    state, history = trainer.fit(spark, spec, rows, rows, ["x"], "y", trainer.Schedule(max_epochs=2))
+    assert len(history.rows) == 2
+    assert trainer.predict(spark, spec, state, rows, ["x"], "predicted", ["y"]).count() == 40
+
+
 def test_every_regressor_beats_the_mean(spark):
     folder = data_dir("sf0.01")
     rows = {r.regressor: r for r in regressors.compare_regressors(spark, folder).collect()}
